@@ -100,18 +100,20 @@ def quantile_columns(df: DataFrame, by: Sequence[str], value: str, named: dict[s
 
 
 def previous_in_order(
-    df: DataFrame, by: Sequence[str], order: str, bucket: Column, prev_name: str = "prev"
+    df: DataFrame, by: Sequence[str], order: str, bucket: Column, prev_name: str = "prev",
+    tie_break: Sequence[str] = (),
 ) -> DataFrame:
     """Add the previous row's ``order`` value within each group, rows sorted by ``order``.
 
     ``bucket`` must be a monotone function of ``order`` (a day, a block of
     sequence numbers). Rows are windowed per (group, bucket); the first row of
     a bucket takes the largest value of the group's previous non-empty bucket.
-    The group's first row gets NULL.
+    The group's first row gets NULL. ``tie_break`` columns order rows with
+    equal ``order`` values, so which of them comes first is deterministic.
     """
     keys = _keys(by)
     x = _with_key(df, by).withColumn("_bk", bucket)
-    w = Window.partitionBy(*keys, "_bk").orderBy(order)
+    w = Window.partitionBy(*keys, "_bk").orderBy(order, *tie_break)
     x = x.withColumn("_p_in", F.lag(order).over(w))
     edges = x.groupBy(*keys, "_bk").agg(F.max(order).alias("_bmax"))
     edges = edges.select(*keys, "_bk", F.lag("_bmax").over(Window.partitionBy(*keys).orderBy("_bk")).alias("_p_edge"))

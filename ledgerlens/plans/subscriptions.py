@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ..functions.dates import month_index, month_start
 from ..functions.numeric import parse_money, percent, round_half_even, safe_div
 from ..operators.ordered import quantile_columns
+from ..operators.relational import join_null_safe
 from ..sources.tables import read_table
 
 RAW_INVOICE_COLUMNS = [
@@ -268,7 +269,7 @@ def discount_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     freq = clean.where(disc).groupBy(*keys, "discount_applied").agg(F.count(F.lit(1)).alias("_k"))
     top = freq.groupBy(*keys).agg(F.max_by("discount_applied", F.struct("_k", "discount_applied")).alias("top_discount"))
-    return base.join(top, keys, "left").select(
+    return join_null_safe(base, top, keys, "left").select(
         *keys, "invoices", "discounted",
         round_half_even(percent("discounted", "invoices"), 2).alias("discounted_pct"),
         F.when(F.col("discounted") > 0, safe_div(F.col("_dsum") * 100.0, F.col("_psum"))).alias("discount_share_pct"),
@@ -334,7 +335,7 @@ def fee_leakage(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(F.col("plan_duration") == "Monthly", F.col("fees_charged") > 0).otherwise(F.col("fees_charged") != 0)
     )
     typical = quantile_columns(charged, ["plan_duration"], "fees_charged", {"typical_fee": 0.5})
-    out = zero.where(F.col("zero_fee_invoices") > 0).join(typical, "plan_duration", "left").withColumn(
+    out = join_null_safe(zero.where(F.col("zero_fee_invoices") > 0), typical, ["plan_duration"], "left").withColumn(
         "missed_revenue", F.col("zero_fee_invoices") * F.col("typical_fee")
     )
     return out.select(
