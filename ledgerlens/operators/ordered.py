@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from .relational import join_null_safe
+
 _ONE = "_one_group"
 
 
@@ -37,7 +39,7 @@ def value_ladder(df: DataFrame, by: Sequence[str], value: str, ranges: int = 64)
     counts = base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
     probs = [i / ranges for i in range(1, ranges)]
     cuts = counts.groupBy(*keys).agg(F.percentile_approx(value, probs, 10000).alias("_cuts"))
-    ranged = counts.join(cuts, keys, "inner").withColumn(
+    ranged = join_null_safe(counts, cuts, keys, "inner").withColumn(
         "_rng", F.size(F.filter("_cuts", lambda c: c < F.col(value)))
     ).drop("_cuts")
     per_range = ranged.groupBy(*keys, "_rng").agg(F.sum("cnt").alias("_rc"))
@@ -49,7 +51,7 @@ def value_ladder(df: DataFrame, by: Sequence[str], value: str, ranges: int = 64)
         F.sum("_rc").over(Window.partitionBy(*keys)).alias("n"),
     )
     w_in = Window.partitionBy(*keys, "_rng").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    out = ranged.join(per_range, keys + ["_rng"], "inner").select(
+    out = join_null_safe(ranged, per_range, keys + ["_rng"], "inner").select(
         *keys,
         value,
         "cnt",
@@ -117,6 +119,6 @@ def previous_in_order(
     x = x.withColumn("_p_in", F.lag(order).over(w))
     edges = x.groupBy(*keys, "_bk").agg(F.max(order).alias("_bmax"))
     edges = edges.select(*keys, "_bk", F.lag("_bmax").over(Window.partitionBy(*keys).orderBy("_bk")).alias("_p_edge"))
-    out = x.join(edges, keys + ["_bk"], "inner").withColumn(prev_name, F.coalesce("_p_in", "_p_edge"))
+    out = join_null_safe(x, edges, keys + ["_bk"], "inner").withColumn(prev_name, F.coalesce("_p_in", "_p_edge"))
     out = out.drop("_p_in", "_p_edge", "_bk")
     return out if by else out.drop(_ONE)

@@ -1,6 +1,6 @@
 """Pairs of (query, DuckDB SQL) that must agree on the same input tables."""
 
-from ledgerlens.plans import marketing, subscriptions
+from ledgerlens.plans import experiments, marketing, subscriptions
 
 CASES = {
     "invoice_conform": (subscriptions.invoice_conform, subscriptions.INVOICE_CONFORM_SQL),
@@ -30,4 +30,12 @@ CASES = {
     "purchase_duplicates": (marketing.purchase_duplicates, marketing.PURCHASE_DUPLICATES_SQL),
     "purchase_missing_profile": (marketing.purchase_missing_profile, marketing.PURCHASE_MISSING_PROFILE_SQL),
     "purchase_waiting_times": (marketing.purchase_waiting_times, marketing.PURCHASE_WAITING_TIMES_SQL),
+    "contamination_report": (experiments.contamination_report, experiments.CONTAMINATION_REPORT_SQL),
+    "order_trim": (experiments.order_trim, experiments.ORDER_TRIM_SQL),
+    "experiment_daily_metrics": (experiments.experiment_daily_metrics, experiments.EXPERIMENT_DAILY_METRICS_SQL),
+    "experiment_cumulative_metrics": (experiments.experiment_cumulative_metrics,
+                                      experiments.EXPERIMENT_CUMULATIVE_METRICS_SQL),
+    "revenue_percentile_exceedance": (experiments.revenue_percentile_exceedance,
+                                      experiments.REVENUE_PERCENTILE_EXCEEDANCE_SQL),
+    "experiment_simpson_check": (experiments.experiment_simpson_check, experiments.EXPERIMENT_SIMPSON_CHECK_SQL),
 }
