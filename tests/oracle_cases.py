@@ -1,6 +1,6 @@
 """Pairs of (query, DuckDB SQL) that must agree on the same input tables."""
 
-from ledgerlens.plans import experiments, marketing, subscriptions
+from ledgerlens.plans import experiments, marketing, steps, subscriptions
 
 CASES = {
     "invoice_conform": (subscriptions.invoice_conform, subscriptions.INVOICE_CONFORM_SQL),
@@ -38,4 +38,10 @@ CASES = {
     "revenue_percentile_exceedance": (experiments.revenue_percentile_exceedance,
                                       experiments.REVENUE_PERCENTILE_EXCEEDANCE_SQL),
     "experiment_simpson_check": (experiments.experiment_simpson_check, experiments.EXPERIMENT_SIMPSON_CHECK_SQL),
+    "step_observation_window": (steps.step_observation_window, steps.STEP_OBSERVATION_WINDOW_SQL),
+    "step_pre_post_panel": (steps.step_pre_post_panel, steps.STEP_PRE_POST_PANEL_SQL),
+    "step_uplift": (steps.step_uplift, steps.STEP_UPLIFT_SQL),
+    "step_change_distribution": (steps.step_change_distribution, steps.STEP_CHANGE_DISTRIBUTION_SQL),
+    "step_missing_impact": (steps.step_missing_impact, steps.STEP_MISSING_IMPACT_SQL),
+    "registration_conflicts": (steps.registration_conflicts, steps.REGISTRATION_CONFLICTS_SQL),
 }
