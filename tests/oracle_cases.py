@@ -1,6 +1,6 @@
 """Pairs of (query, DuckDB SQL) that must agree on the same input tables."""
 
-from ledgerlens.plans import experiments, marketing, steps, subscriptions
+from ledgerlens.plans import claims, experiments, marketing, orderbook, steps, subscriptions
 
 CASES = {
     "invoice_conform": (subscriptions.invoice_conform, subscriptions.INVOICE_CONFORM_SQL),
@@ -44,4 +44,16 @@ CASES = {
     "step_change_distribution": (steps.step_change_distribution, steps.STEP_CHANGE_DISTRIBUTION_SQL),
     "step_missing_impact": (steps.step_missing_impact, steps.STEP_MISSING_IMPACT_SQL),
     "registration_conflicts": (steps.registration_conflicts, steps.REGISTRATION_CONFLICTS_SQL),
+    "book_sequence_gaps": (orderbook.book_sequence_gaps, orderbook.BOOK_SEQUENCE_GAPS_SQL),
+    "book_level_monotonicity": (orderbook.book_level_monotonicity, orderbook.BOOK_LEVEL_MONOTONICITY_SQL),
+    "book_crossed": (orderbook.book_crossed, orderbook.BOOK_CROSSED_SQL),
+    "book_clock_skew": (orderbook.book_clock_skew, orderbook.BOOK_CLOCK_SKEW_SQL),
+    "book_rule_violations": (orderbook.book_rule_violations, orderbook.BOOK_RULE_VIOLATIONS_SQL),
+    "book_waiting_times": (orderbook.book_waiting_times, orderbook.BOOK_WAITING_TIMES_SQL),
+    "claims_quarantine": (claims.claims_quarantine, claims.CLAIMS_QUARANTINE_SQL),
+    "claims_sign_mix": (claims.claims_sign_mix, claims.CLAIMS_SIGN_MIX_SQL),
+    "claims_top_specialties": (claims.claims_top_specialties, claims.CLAIMS_TOP_SPECIALTIES_SQL),
+    "claims_amount_summary": (claims.claims_amount_summary, claims.CLAIMS_AMOUNT_SUMMARY_SQL),
+    "claims_trend_vs_median": (claims.claims_trend_vs_median, claims.CLAIMS_TREND_VS_MEDIAN_SQL),
+    "claims_amount_histogram": (claims.claims_amount_histogram, claims.CLAIMS_AMOUNT_HISTOGRAM_SQL),
 }
