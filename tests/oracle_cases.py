@@ -1,6 +1,6 @@
 """Pairs of (query, DuckDB SQL) that must agree on the same input tables."""
 
-from ledgerlens.plans import claims, experiments, marketing, orderbook, steps, subscriptions
+from ledgerlens.plans import churn, claims, experiments, marketing, orderbook, steps, subscriptions
 
 CASES = {
     "invoice_conform": (subscriptions.invoice_conform, subscriptions.INVOICE_CONFORM_SQL),
@@ -56,4 +56,12 @@ CASES = {
     "claims_amount_summary": (claims.claims_amount_summary, claims.CLAIMS_AMOUNT_SUMMARY_SQL),
     "claims_trend_vs_median": (claims.claims_trend_vs_median, claims.CLAIMS_TREND_VS_MEDIAN_SQL),
     "claims_amount_histogram": (claims.claims_amount_histogram, claims.CLAIMS_AMOUNT_HISTOGRAM_SQL),
+    "churn_by_segment": (churn.churn_by_segment, churn.CHURN_BY_SEGMENT_SQL),
+    "tenure_cohorts": (churn.tenure_cohorts, churn.TENURE_COHORTS_SQL),
+    "churn_curve": (churn.churn_curve, churn.CHURN_CURVE_SQL),
+    "service_adoption": (churn.service_adoption, churn.SERVICE_ADOPTION_SQL),
+    "charge_box_stats": (churn.charge_box_stats, churn.CHARGE_BOX_STATS_SQL),
+    "tenure_kde": (churn.tenure_kde, churn.TENURE_KDE_SQL),
+    "subscriber_describe": (churn.subscriber_describe, churn.SUBSCRIBER_DESCRIBE_SQL),
+    "coded_correlation": (churn.coded_correlation, churn.CODED_CORRELATION_SQL),
 }
