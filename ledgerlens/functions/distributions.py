@@ -254,3 +254,34 @@ def poisson_threshold(lam: pd.Series, alpha: pd.Series) -> pd.Series:
 def nan_to_null(c):
     """Map NaN produced by the UDFs to SQL NULL."""
     return F.when(~F.isnan(c), c)
+
+
+def normal_ppf_col(p):
+    """Standard normal quantile as a JVM-side column expression (Wichura's AS 241), valid for 0 < p < 1."""
+    p = F.col(p) if isinstance(p, str) else p
+    q = p - 0.5
+    r1 = 0.180625 - q * q
+
+    def poly(coefs, x):
+        out = F.lit(coefs[0])
+        for c in coefs[1:]:
+            out = out * x + F.lit(c)
+        return out
+
+    central = q * poly([2509.0809287301226727, 33430.575583588128105, 67265.770927008700853, 45921.953931549871457,
+                        13731.693765509461125, 1971.5909503065514427, 133.14166789178437745, 3.387132872796366608], r1) / \
+        poly([5226.495278852545925, 28729.085735721942674, 39307.89580009271061, 21213.794301586595867,
+              5394.1960214247511077, 687.1870074920579083, 42.313330701600911252, 1.0], r1)
+    tail_p = F.when(q < 0, p).otherwise(1.0 - p)
+    r = F.sqrt(-F.log(tail_p))
+    near = poly([7.7454501427834140764e-4, 0.0227238449892691845833, 0.24178072517745061177, 1.27045825245236838258,
+                 3.64784832476320460504, 5.7694972214606914055, 4.6303378461565452959, 1.42343711074968357734], r - 1.6) / \
+        poly([1.05075007164441684324e-9, 5.475938084995344946e-4, 0.0151986665636164571966, 0.14810397642748007459,
+              0.68976733498510000455, 1.6763848301838038494, 2.05319162663775882187, 1.0], r - 1.6)
+    far = poly([2.01033439929228813265e-7, 2.71155556874348757815e-5, 0.0012426609473880784386, 0.026532189526576123093,
+                0.29656057182850489123, 1.7848265399172913358, 5.4637849111641143699, 6.6579046435011037772], r - 5.0) / \
+        poly([2.04426310338993978564e-15, 1.4215117583164458887e-7, 1.8463183175100546818e-5, 7.868691311456132591e-4,
+              0.0148753612908506148525, 0.13692988092273580531, 0.59983220655588793769, 1.0], r - 5.0)
+    tail = F.when(r <= 5.0, near).otherwise(far)
+    tail = F.when(q < 0, -tail).otherwise(tail)
+    return F.when((p <= 0) | (p >= 1) | p.isNull(), F.lit(None)).when(F.abs(q) <= 0.425, central).otherwise(tail)

@@ -1,6 +1,6 @@
 """Pairs of (query, DuckDB SQL) that must agree on the same input tables."""
 
-from ledgerlens.plans import churn, claims, experiments, marketing, orderbook, steps, subscriptions
+from ledgerlens.plans import churn, claims, experiments, marketing, orderbook, rentals, steps, subscriptions
 
 CASES = {
     "invoice_conform": (subscriptions.invoice_conform, subscriptions.INVOICE_CONFORM_SQL),
@@ -64,4 +64,10 @@ CASES = {
     "tenure_kde": (churn.tenure_kde, churn.TENURE_KDE_SQL),
     "subscriber_describe": (churn.subscriber_describe, churn.SUBSCRIBER_DESCRIBE_SQL),
     "coded_correlation": (churn.coded_correlation, churn.CODED_CORRELATION_SQL),
+    "rental_capacity_plan": (rentals.rental_capacity_plan, rentals.RENTAL_CAPACITY_PLAN_SQL),
+    "rental_coverage_curve": (rentals.rental_coverage_curve, rentals.RENTAL_COVERAGE_CURVE_SQL),
+    "rental_correlation_matrix": (rentals.rental_correlation_matrix, rentals.RENTAL_CORRELATION_MATRIX_SQL),
+    "rental_sigma_coverage": (rentals.rental_sigma_coverage, rentals.RENTAL_SIGMA_COVERAGE_SQL),
+    "rental_weather_units": (rentals.rental_weather_units, rentals.RENTAL_WEATHER_UNITS_SQL),
+    "rental_ecological_correlation": (rentals.rental_ecological_correlation, rentals.RENTAL_ECOLOGICAL_CORRELATION_SQL),
 }
