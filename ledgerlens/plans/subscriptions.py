@@ -169,7 +169,9 @@ SELECT age, cohorts, mean_retention, avg(mean_retention) OVER () AS overall_mean
 def ltv_cells(clean: DataFrame) -> DataFrame:
     act = monthly_activity(clean)
     buyers = act.groupBy("cohort_month").agg(F.count_distinct("user_id").alias("n_buyers"))
-    rev = act.groupBy("cohort_month", "age").agg(F.sum("amount_paid").alias("revenue"))
+    # money is summed as an exact decimal so the rounded LTV does not depend on summation order
+    rev = act.groupBy("cohort_month", "age").agg(
+        F.sum(F.col("amount_paid").cast("decimal(38,6)")).cast("double").alias("revenue"))
     cells = rev.join(buyers, "cohort_month", "inner").withColumn(
         "revenue", F.coalesce("revenue", F.lit(0.0))
     ).withColumn("ltv", round_half_even(F.col("revenue") / F.col("n_buyers"), 2))
@@ -191,7 +193,8 @@ a AS (SELECT m.user_id, m.amount_paid, f.cohort_month,
                   - (year(f.cohort_month) * 12 + month(f.cohort_month)) AS INTEGER) AS age
       FROM m JOIN f USING (user_id)),
 b AS (SELECT cohort_month, count(DISTINCT user_id) AS n_buyers FROM a GROUP BY ALL),
-r AS (SELECT cohort_month, age, coalesce(sum(amount_paid), 0.0) AS revenue FROM a GROUP BY ALL),
+r AS (SELECT cohort_month, age, coalesce(CAST(sum(CAST(amount_paid AS DECIMAL(38,6))) AS DOUBLE), 0.0) AS revenue
+      FROM a GROUP BY ALL),
 c AS (SELECT cohort_month, age, n_buyers, revenue,
              round_even(revenue / n_buyers * 100.0, 0) / 100.0 AS ltv FROM r JOIN b USING (cohort_month))
 SELECT *, sum(ltv) OVER (PARTITION BY cohort_month ORDER BY age ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_ltv
