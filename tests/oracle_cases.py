@@ -1,6 +1,6 @@
 """Pairs of (query, DuckDB SQL) that must agree on the same input tables."""
 
-from ledgerlens.plans import churn, claims, experiments, marketing, orderbook, rentals, steps, subscriptions
+from ledgerlens.plans import churn, claims, experiments, load, marketing, orderbook, rentals, steps, subscriptions
 
 CASES = {
     "invoice_conform": (subscriptions.invoice_conform, subscriptions.INVOICE_CONFORM_SQL),
@@ -70,4 +70,12 @@ CASES = {
     "rental_sigma_coverage": (rentals.rental_sigma_coverage, rentals.RENTAL_SIGMA_COVERAGE_SQL),
     "rental_weather_units": (rentals.rental_weather_units, rentals.RENTAL_WEATHER_UNITS_SQL),
     "rental_ecological_correlation": (rentals.rental_ecological_correlation, rentals.RENTAL_ECOLOGICAL_CORRELATION_SQL),
+    "load_regularize": (load.load_regularize, load.LOAD_REGULARIZE_SQL),
+    "load_resample": (load.load_resample, load.LOAD_RESAMPLE_SQL),
+    "load_seasonal_profile": (load.load_seasonal_profile, load.LOAD_SEASONAL_PROFILE_SQL),
+    "load_seasonal_matrix": (load.load_seasonal_matrix, load.LOAD_SEASONAL_MATRIX_SQL),
+    "load_zscore_anomalies": (load.load_zscore_anomalies, load.LOAD_ZSCORE_ANOMALIES_SQL),
+    "load_clip_sigma": (load.load_clip_sigma, load.LOAD_CLIP_SIGMA_SQL),
+    "load_lag_features": (load.load_lag_features, load.LOAD_LAG_FEATURES_SQL),
+    "load_naive_errors": (load.load_naive_errors, load.LOAD_NAIVE_ERRORS_SQL),
 }
