@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import duckdb
+import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import SparkSession
@@ -71,7 +72,9 @@ def duck(sql: str, data_dir: str) -> pd.DataFrame:
 
 
 def _norm(v):
-    if v is None or v is pd.NaT:
+    if isinstance(v, np.generic):
+        v = v.item()
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, float):
         return None if math.isnan(v) else v

@@ -1,6 +1,7 @@
 """Pairs of (query, DuckDB SQL) that must agree on the same input tables."""
 
-from ledgerlens.plans import churn, claims, experiments, load, marketing, orderbook, rentals, steps, subscriptions
+from ledgerlens.plans import (churn, claims, experiments, load, marketing, orderbook, rentals, steps, subscriptions,
+                             weather)
 
 CASES = {
     "invoice_conform": (subscriptions.invoice_conform, subscriptions.INVOICE_CONFORM_SQL),
@@ -78,4 +79,13 @@ CASES = {
     "load_clip_sigma": (load.load_clip_sigma, load.LOAD_CLIP_SIGMA_SQL),
     "load_lag_features": (load.load_lag_features, load.LOAD_LAG_FEATURES_SQL),
     "load_naive_errors": (load.load_naive_errors, load.LOAD_NAIVE_ERRORS_SQL),
+    "weather_flatten": (weather.weather_flatten, weather.WEATHER_FLATTEN_SQL),
+    "weather_quarantine": (weather.weather_quarantine, weather.WEATHER_QUARANTINE_SQL),
+    "weather_backfill_upsert": (weather.weather_backfill_upsert, weather.WEATHER_BACKFILL_UPSERT_SQL),
+    "weather_star_schema": (weather.weather_star_schema, weather.WEATHER_STAR_SCHEMA_SQL),
+    "weather_quality_gate": (weather.weather_quality_gate, weather.WEATHER_QUALITY_GATE_SQL),
+    "weather_freshness": (weather.weather_freshness, weather.WEATHER_FRESHNESS_SQL),
+    "weather_constraint_suite": (weather.weather_constraint_suite, weather.WEATHER_CONSTRAINT_SUITE_SQL),
+    "weather_monthly_city": (weather.weather_monthly_city, weather.WEATHER_MONTHLY_CITY_SQL),
+    "weather_duplicate_report": (weather.weather_duplicate_report, weather.WEATHER_DUPLICATE_REPORT_SQL),
 }
