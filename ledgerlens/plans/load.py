@@ -25,7 +25,7 @@ from ..functions.numeric import round_half_even
 from ..operators.ordered import exact_quantiles
 from ..operators.series import (at_offset, chunk_window, complete_mean, hour_index, hour_ts, regular_hours,
                                 with_halo)
-from ..session import fresh_subdir
+from ..session import fresh_subdir, reusable
 from ..sources.tables import read_table
 
 HOLDOUT_HOURS = 720
@@ -233,7 +233,7 @@ def load_naive_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def boosted_predictions(spark: SparkSession, reg: DataFrame, trees: int, seed: int, out_dir: str | None) -> DataFrame:
-    feats = with_holdout(lag_features(reg)).withColumn("is_weekend", F.col("is_weekend").cast("int"))
+    feats = reusable(spark, with_holdout(lag_features(reg)).withColumn("is_weekend", F.col("is_weekend").cast("int")))
     complete = F.greatest(*[F.col(c).isNull() for c in [*FEATURES, "load_mw"]]) == F.lit(False)
     train = feats.where(~F.col("holdout") & complete).withColumn("label", F.col("load_mw"))
     hold = feats.where(F.col("holdout") & F.col("load_mw").isNotNull())
@@ -252,7 +252,7 @@ def boosted_predictions(spark: SparkSession, reg: DataFrame, trees: int, seed: i
         "predicted"))
 
 
-def load_boosted_forecast(spark: SparkSession, data_dir: str, trees: int = 60, seed: int = 11,
+def load_boosted_forecast(spark: SparkSession, data_dir: str, trees: int = 40, seed: int = 11,
                           out_dir: str | None = None) -> DataFrame:
     """One-step-ahead boosted-tree forecast of each zone's holdout; importances and the model go to ``out_dir``
     (default: a new folder under the shared checkpoint folder)."""
@@ -443,8 +443,8 @@ def load_harmonic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("zone", hour_ts("h").alias("ts"), "actual", "predicted", "lower", "upper")
 
 
-def forecast_leaderboard(spark: SparkSession, data_dir: str, trees: int = 60, seed: int = 11) -> DataFrame:
-    reg = regular_load(spark, data_dir)
+def forecast_leaderboard(spark: SparkSession, data_dir: str, trees: int = 40, seed: int = 11) -> DataFrame:
+    reg = reusable(spark, regular_load(spark, data_dir))
     preds = naive_predictions(reg).unionByName(
         boosted_predictions(spark, reg, trees, seed, None).withColumn("model", F.lit("boosted"))).unionByName(
         seasonal_ar_predictions(reg).withColumn("model", F.lit("seasonal_ar"))).unionByName(

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
@@ -46,3 +46,20 @@ def shared_dir(spark: SparkSession) -> str:
 def fresh_subdir(spark: SparkSession, name: str) -> str:
     """A new, unique folder below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reusable(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Cut lineage with a reliable checkpoint in the shared folder when the session names one, so several
+    consumers of ``df`` read it back instead of recomputing it; otherwise return ``df`` unchanged."""
+    path = spark.conf.get("spark.checkpoint.dir", None)
+    if not path:
+        return df
+    spark.sparkContext.setCheckpointDir(path)
+    return df.checkpoint(eager=True)
+
+
+def spread(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Repartition an input that arrives in fewer partitions than the cluster has cores, so heavy per-row work
+    (parsing) runs in parallel; inputs that are already split are left alone."""
+    cores = spark.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
