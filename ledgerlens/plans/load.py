@@ -295,13 +295,23 @@ def _nelder_mead(f, x0: np.ndarray, step: float = 0.3, iters: int = 2000, tol: f
 
 
 def _sarima_residuals(z: np.ndarray, params: np.ndarray) -> np.ndarray:
-    """Innovations of (1 - a1 B - a2 B^2)(1 - s B^24) z = (1 + m B)(1 + n B^24) e, started at zero."""
+    """Innovations of (1 - a1 B - a2 B^2)(1 - s B^24) z = (1 + m B)(1 + n B^24) e, started at zero.
+
+    The moving-average side factors into u = (1 + n B^24) e with (1 + m B) u = a: a first-order recursion for u,
+    then one for e that advances a whole day of 24 phases per step.
+    """
     a1, a2, s, m, n = params
     a = np.zeros(len(z))
     a[26:] = (z[26:] - a1 * z[25:-1] - a2 * z[24:-2] - s * z[2:-24] + a1 * s * z[1:-25] + a2 * s * z[:-26])
+    u = np.zeros(len(z))
+    prev = 0.0
+    for t, at in enumerate(a[26:].tolist(), start=26):
+        prev = at - m * prev
+        u[t] = prev
     e = np.zeros(len(z))
-    for t in range(26, len(z)):
-        e[t] = a[t] - m * e[t - 1] - n * e[t - 24] - m * n * e[t - 25]
+    for start in range(26, len(z), 24):
+        stop = min(start + 24, len(z))
+        e[start:stop] = u[start:stop] - n * e[start - 24:stop - 24]
     return e
 
 
