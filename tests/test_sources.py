@@ -59,3 +59,14 @@ def test_feather_round_trip(spark, small_dir, tmp_path):
     feather.write_feather(pa.Table.from_pandas(df.iloc[half:], preserve_index=False), tmp_path / "b.feather")
     back = scan_feather(spark, str(tmp_path)).toPandas()
     _same(back, df)
+
+
+def test_normalize_columns(spark):
+    from ledgerlens.sources.files import AD_HEADER_ALIASES, normalize_columns
+    # made-up export header for the test
+    df = spark.createDataFrame([(1, 2.0, "ios", "DE", "c", 10, 3.0)],
+                               [" Channel ", "Spend [USD]", "OS", "geo", "Campaign Name", "# of Impressions", "cost"])
+    out = normalize_columns(df, AD_HEADER_ALIASES)
+    # 'cost' also maps to spend; the first column named spend wins
+    assert out.columns == ["source", "spend", "platform", "country", "campaign", "n_impressions"]
+    assert out.first()["spend"] == 2.0
