@@ -10,3 +10,10 @@ streaming   incremental loads built on Structured Streaming
 """
 
 __version__ = "0.1.0"
+
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package that run inside Python UDFs travel with the task, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
