@@ -49,3 +49,17 @@ def parse_money(c: str | Column) -> Column:
 def percent(num: str | Column, den: str | Column) -> Column:
     """100 x num / den, NULL on a zero denominator."""
     return safe_div(col_(num) * F.lit(100.0), den)
+
+
+def mean_of_cents(c: str | Column) -> Column:
+    """Aggregate: mean of amounts held to whole cents, rounded half-to-even to cents with integer arithmetic.
+
+    Averaging two-decimal amounts often lands exactly on half a cent; summing
+    whole cents keeps that tie exact whatever order the rows are added in.
+    """
+    cents = F.rint(col_(c) * F.lit(100.0)).cast("long")
+    s, n = F.sum(cents), F.count(cents)
+    q = F.floor(s / n)
+    twice_r = (s - q * n) * 2
+    rounded = F.when(twice_r > n, q + 1).when(twice_r == n, q + F.pmod(q, F.lit(2))).otherwise(q)
+    return rounded / F.lit(100.0)

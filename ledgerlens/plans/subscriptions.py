@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import month_index, month_start
-from ..functions.numeric import parse_money, percent, round_half_even, safe_div
+from ..functions.numeric import mean_of_cents, parse_money, percent, round_half_even, safe_div
 from ..operators.ordered import quantile_columns
 from ..operators.relational import join_null_safe
 from ..sources.tables import read_table
@@ -204,17 +204,22 @@ FROM c
 
 def ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = cohort_ltv(spark, data_dir)
-    per_age = cells.groupBy("age").agg(
-        F.count(F.lit(1)).alias("cohorts"), round_half_even(F.avg("cum_ltv"), 2).alias("mean_cum_ltv")
-    )
-    return per_age.withColumn("overall_mean", round_half_even(F.avg("mean_cum_ltv").over(Window.partitionBy()), 2))
+    per_age = cells.groupBy("age").agg(F.count(F.lit(1)).alias("cohorts"), mean_of_cents("cum_ltv").alias("mean_cum_ltv"))
+    overall = per_age.agg(mean_of_cents("mean_cum_ltv").alias("overall_mean"))
+    return per_age.join(F.broadcast(overall), how="cross")
 
 
+_CENTS_MEAN_SQL = """(CASE WHEN 2 * (s - floor(s / n) * n) > n THEN floor(s / n) + 1
+        WHEN 2 * (s - floor(s / n) * n) = n THEN floor(s / n) + (CAST(floor(s / n) AS BIGINT) % 2)
+        ELSE floor(s / n) END) / 100.0"""
+
 LTV_CURVE_SQL = f"""
 WITH cells AS ({COHORT_LTV_SQL}),
-g AS (SELECT age, count(*) AS cohorts, round_even(avg(cum_ltv) * 100.0, 0) / 100.0 AS mean_cum_ltv
-      FROM cells GROUP BY age)
-SELECT age, cohorts, mean_cum_ltv, round_even(avg(mean_cum_ltv) OVER () * 100.0, 0) / 100.0 AS overall_mean FROM g
+c AS (SELECT age, count(*) AS cohorts, sum(CAST(round(cum_ltv * 100) AS BIGINT)) AS s, count(*) AS n
+      FROM cells GROUP BY age),
+g AS (SELECT age, cohorts, {_CENTS_MEAN_SQL} AS mean_cum_ltv FROM c),
+o AS (SELECT sum(CAST(round(mean_cum_ltv * 100) AS BIGINT)) AS s, count(*) AS n FROM g)
+SELECT age, cohorts, mean_cum_ltv, (SELECT {_CENTS_MEAN_SQL} FROM o) AS overall_mean FROM g
 """
 
 
