@@ -227,7 +227,7 @@ def simple_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Average receipt x average invoices per user, both rounded first."""
     monthly = clean_invoices(spark, data_dir).where(F.col("plan_duration") == "Monthly")
     per_user = monthly.groupBy("user_id").agg(F.count(F.lit(1)).alias("k"))
-    receipts = monthly.agg(F.count(F.lit(1)).alias("invoices"), round_half_even(F.avg("amount_paid"), 2).alias("avg_receipt"))
+    receipts = monthly.agg(F.count(F.lit(1)).alias("invoices"), mean_of_cents("amount_paid").alias("avg_receipt"))
     users = per_user.agg(F.count(F.lit(1)).alias("users"), round_half_even(F.avg("k"), 2).alias("avg_invoices"))
     return receipts.join(users, how="inner").select(
         "users", "invoices", "avg_receipt", "avg_invoices",
@@ -238,7 +238,8 @@ def simple_ltv(spark: SparkSession, data_dir: str) -> DataFrame:
 SIMPLE_LTV_SQL = f"""
 WITH clean AS ({INVOICE_CONFORM_SQL}),
 m AS (SELECT * FROM clean WHERE plan_duration = 'Monthly'),
-r AS (SELECT count(*) AS invoices, round_even(avg(amount_paid) * 100.0, 0) / 100.0 AS avg_receipt FROM m),
+r0 AS (SELECT count(*) AS invoices, sum(CAST(round(amount_paid * 100) AS BIGINT)) AS s, count(amount_paid) AS n FROM m),
+r AS (SELECT invoices, {_CENTS_MEAN_SQL} AS avg_receipt FROM r0),
 u AS (SELECT count(*) AS users, round_even(avg(k) * 100.0, 0) / 100.0 AS avg_invoices
       FROM (SELECT user_id, count(*) AS k FROM m GROUP BY user_id))
 SELECT users, invoices, avg_receipt, avg_invoices,
