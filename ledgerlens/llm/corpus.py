@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import table_path
@@ -17,19 +18,28 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that a slice holds about ``size`` bytes of text, and one row at least.
+def cuts(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """Offset and length of row ranges that hold about ``size`` bytes of text, and one row at least.
 
-    Python objects made from a slice take many times its size, so this bounds a worker's memory whatever the length
-    of the rows.
+    Python objects made from a range take many times its size, so this bounds a worker's memory whatever the length of
+    the rows.
     """
+    start = held = 0
+    for i, n in enumerate(pa.compute.fill_null(pa.compute.binary_length(texts), 0).to_pylist()):
+        if held and held + n > size:
+            yield start, i - start
+            start, held = i, 0
+        held += n + 64
+    if start < len(texts):
+        yield start, len(texts) - start
+
+
+def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
+    for start, n in cuts(texts):
+        yield texts.slice(start, n)
+
+
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        lengths = pa.compute.fill_null(pa.compute.binary_length(batch[text]), 0).to_pylist()
-        start = held = 0
-        for i, n in enumerate(lengths):
-            if held and held + n > size:
-                yield batch.slice(start, i - start)
-                start, held = i, 0
-            held += n + 64
-        if start < batch.num_rows:
-            yield batch.slice(start)
+        for start, n in cuts(batch[text]):
+            yield batch.slice(start, n)
