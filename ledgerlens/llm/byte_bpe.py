@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import corpus_table, text_slices
+from .corpus import corpus_table, share, text_slices
 
 #: Contractions, words, numbers, other signs, and white space, the last of which goes to the word after it.
 PRE_TOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -209,11 +209,11 @@ class Encoder:
 
 def encode(text: Column, vocabulary: Vocabulary) -> Column:
     """Token ids of a text column as an array of ints; a NULL text has none."""
-    shared = SparkSession.active().sparkContext.broadcast(vocabulary)
+    shared = share(vocabulary)
 
     @F.arrow_udf("array<int>")
     def ids(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = Encoder(shared.value)
+        encoder = Encoder(shared())
         for array in arrays:
             parts = []
             for part in text_slices(array):
@@ -226,11 +226,11 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
 
 def decode(ids: Column, vocabulary: Vocabulary) -> Column:
     """The bytes that an array of token ids stands for; NULL for NULL. An unknown id is an error."""
-    shared = SparkSession.active().sparkContext.broadcast(vocabulary)
+    shared = share(vocabulary)
 
     @F.arrow_udf("binary")
     def text(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        own = shared.value
+        own = shared()
         for array in arrays:
             parts = []
             for at in range(0, len(array), 256):

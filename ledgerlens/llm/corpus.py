@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
 from ..sources.tables import table_path
@@ -18,6 +20,13 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def share[Value](value: Value) -> Callable[[], Value]:
+    """Broadcast an object together with its class, so executors need no copy of this package. The returned function
+    gives it to a task, which calls it once."""
+    sent = SparkSession.active().sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(sent.value)
+
+
 def cuts(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Offset and length of row ranges that hold about ``size`` bytes of text, and one row at least.
 

@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .corpus import corpus_table, text_slices
+from .corpus import corpus_table, share, text_slices
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -195,20 +195,20 @@ def find_leaks(text: Column, items: DataFrame) -> Column:
     ``items`` has ``item_id`` and ``text``. Its index is broadcast in parts of bounded size, each of which sees every
     text. A NULL text holds nothing, and a NULL item is held by none.
     """
-    spark = items.sparkSession
     rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna().distinct()
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     parts = -(-size // INDEX_BYTES) or 1
 
     def searched(part: int) -> Column:
         own = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        index = spark.sparkContext.broadcast(ItemIndex([tuple(r) for r in own]))
+        index = share(ItemIndex([tuple(r) for r in own]))
 
         @F.arrow_udf(f"array<{LEAK}>")
         def leaks(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
             kind = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("similarity", pa.float64())]))
+            own = index()
             for texts in arrays:
-                yield pa.array([index.value.leaks(t) for some in text_slices(texts) for t in some.to_pylist()], kind)
+                yield pa.array([own.leaks(t) for some in text_slices(texts) for t in some.to_pylist()], kind)
 
         return leaks(text.cast("string"))
 
