@@ -117,10 +117,10 @@ def judge(docs: DataFrame, common: DataFrame, host: str = "source", min_words: i
     left = F.length(text) - F.col("furniture_chars")
     cleaned = F.when(F.col("furniture_chars") > 0, F.array_join(F.filter(
         "lines", lambda x: ~F.coalesce(F.array_contains("common", line_hash(x)), F.lit(False))), "\n")).otherwise(F.col("row.text"))
-    return measured.select("row.*", F.struct(
+    quality = F.struct(
         "n_words", "word_chars", "n_symbols", (F.size("line_ids") - F.size(F.array_distinct("line_ids"))).cast("long").alias("n_dup_lines"),
-        "n_repeat_words", failed.alias("base_failed"), (~failed & (left >= min_left * F.length(text))).alias("kept"),
-        cleaned.alias("text")).alias("quality"))
+        "n_repeat_words", failed.alias("base_failed"), (~failed & (left >= min_left * F.length(text))).alias("kept"), cleaned.alias("text"))
+    return measured.select("row", quality.alias("quality")).select("row.*", "quality")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
