@@ -8,6 +8,7 @@ results (one row per experiment, system or payer), never to raw facts.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -22,7 +23,7 @@ def _betacf(a: float, b: float, x: float) -> float:
     c, d = 1.0, 1.0 - qab * x / qap
     d = 1.0 / (d if abs(d) > tiny else tiny)
     h = d
-    for m in range(1, 400):
+    for m in count(1):  # ends: the terms of the fraction tend to 1
         m2 = 2 * m
         aa = m * (b - m) * x / ((qam + m2) * (a + m2))
         d = 1.0 + aa * d
@@ -63,7 +64,7 @@ def gammainc_upper(s: float, x: float) -> float:
     if x < s + 1.0:
         ap, total = s, 1.0 / s
         delta = total
-        for _ in range(100000):
+        while True:  # ends: the terms fall below any share of the sum
             ap += 1.0
             delta *= x / ap
             total += delta
@@ -74,7 +75,7 @@ def gammainc_upper(s: float, x: float) -> float:
     b = x + 1.0 - s
     c, d = 1.0 / tiny, 1.0 / b
     h = d
-    for i in range(1, 100000):
+    for i in count(1):
         an = -i * (i - s)
         b += 2.0
         d = an * d + b
@@ -84,7 +85,7 @@ def gammainc_upper(s: float, x: float) -> float:
         d = 1.0 / d
         delta = d * c
         h *= delta
-        if abs(delta - 1.0) < 1e-16:
+        if abs(delta - 1.0) < 1e-15:
             break
     return math.exp(-x + s * math.log(x) - gln) * h
 

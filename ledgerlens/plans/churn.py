@@ -18,6 +18,7 @@ from ..functions.numeric import parse_plain_decimal, percent, safe_div
 from ..operators.ordered import quantile_columns
 from ..operators.relational import join_null_safe
 from ..operators.stats import correlation_pairs
+from ..session import fresh_subdir, written
 from ..sources.tables import SCHEMAS, read_table, table_path
 
 SNAPSHOT_COLUMNS = [f.name for f in SCHEMAS["subscribers"].fields]
@@ -85,8 +86,12 @@ def service_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.withColumn("holder_pct", percent("holders", F.col("holders") + F.col("non_holders")))
 
 
+#: Stands for unreadable charges: below every real one, so that a split can set them apart.
+MISSING = -1.0
+
+
 def churn_features(s: DataFrame) -> DataFrame:
-    return s.withColumn("total_charges", F.coalesce(total_charges_number(), F.lit(0.0))).withColumn(
+    return s.withColumn("total_charges", F.coalesce(total_charges_number(), F.lit(MISSING))).withColumn(
         "label", _churned().cast("double"))
 
 
@@ -103,8 +108,7 @@ def fit_churn_forest(s: DataFrame, trees: int = 100, seed: int = 42):
 
 def churn_drivers(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     model, features = fit_churn_forest(subscribers(spark, data_dir))
-    if model_path:
-        model.write().overwrite().save(model_path)
+    model.write().overwrite().save(model_path or fresh_subdir(spark, "churn_model"))
     imp = model.stages[-1].featureImportances.toArray().tolist()
     rows = spark.createDataFrame(list(zip(features, [float(x) for x in imp])), "feature string, importance double")
     return rows.withColumn("rank", F.row_number().over(
@@ -131,7 +135,7 @@ def coded_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
             exprs.append(total_charges_number().alias(c))
         else:
             exprs.append(F.col(c).cast("double").alias(c))
-    return correlation_pairs(x.select(*exprs), [], cols)
+    return correlation_pairs(written(spark, x.select(*exprs), "coded_subscribers"), [], cols)
 
 
 def _metric_values(s: DataFrame) -> DataFrame:

@@ -46,24 +46,22 @@ def regular_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return regular_hours(raw_load(spark, data_dir), "zone", "ts", "load_mw")
 
 
-def regularity_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per zone, each repeated hour (with its reading count) and each missing hour of the grid."""
+def load_regularity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours that the raw readings repeat, and hours of each zone's grid without any reading."""
     reg = regular_load(spark, data_dir)
-    bad = reg.where((F.col("readings") > 1) | F.col("observed").isNull())
-    kind = F.when(F.col("readings") > 1, "repeated").when(F.col("readings") == 0, "missing").otherwise("all_null")
-    return bad.select("zone", hour_ts("h").alias("ts"), kind.alias("kind"), "readings")
+    issues = F.array_compact(F.array(F.when(F.col("readings") > 1, F.lit("repeated")),
+                                     F.when(F.col("observed").isNull(), F.lit("missing"))))
+    return reg.select("zone", hour_ts("h").alias("ts"), F.explode(issues).alias("issue"), F.col("readings").cast("long"))
 
 
 def load_regularize(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
     """Complete hourly series per zone from its first to its last reading.
 
     Writes the repeated- and missing-hour report to ``report_dir``, or to a new
-    folder under the session's shared checkpoint folder when one is set.
+    folder under the session's shared checkpoint folder.
     """
-    if report_dir is None and spark.conf.get("spark.checkpoint.dir", None):
-        report_dir = fresh_subdir(spark, "load_regularity_report")
-    if report_dir:
-        regularity_report(spark, data_dir).write.mode("overwrite").parquet(report_dir)
+    load_regularity_report(spark, data_dir).write.mode("overwrite").parquet(
+        report_dir or fresh_subdir(spark, "load_regularity_report"))
     return regular_load(spark, data_dir).select("zone", hour_ts("h").alias("ts"), "observed", "load_mw", "filled")
 
 
@@ -125,7 +123,7 @@ def load_clip_sigma(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_load(spark, data_dir)
     j = raw.join(_zone_moments(raw), "zone", "left")
     lo, hi = F.col("_mean") - 3 * F.col("_sd"), F.col("_mean") + 3 * F.col("_sd")
-    clipped = F.when(F.col("_sd").isNull(), F.col("load_mw")).otherwise(F.least(F.greatest("load_mw", lo), hi))
+    clipped = F.when(F.col("_sd").isNull() | F.col("load_mw").isNull(), F.col("load_mw")).otherwise(F.least(F.greatest("load_mw", lo), hi))
     return j.select("zone", "ts", "load_mw", clipped.alias("clipped"))
 
 
@@ -239,22 +237,22 @@ def boosted_predictions(spark: SparkSession, reg: DataFrame, trees: int, seed: i
     hold = feats.where(F.col("holdout") & F.col("load_mw").isNotNull())
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=trees, stepSize=0.05, maxDepth=5,
-                       subsamplingRate=0.8, seed=seed, maxBins=64)
+                       subsamplingRate=0.8, seed=seed, maxBins=64, validationIndicatorCol="validation", validationTol=0.001)
+    train = train.withColumn("validation", F.pmod(F.xxhash64("zone", "h"), F.lit(10)) == 0)
     model = Pipeline(stages=[assembler, gbt]).fit(train)
-    if out_dir is None and spark.conf.get("spark.checkpoint.dir", None):
-        out_dir = fresh_subdir(spark, "load_boosted_model")
-    if out_dir:
-        importances = model.stages[-1].featureImportances.toArray().tolist()
-        spark.createDataFrame(list(zip(FEATURES, importances)), "feature string, importance double").write.mode(
-            "overwrite").parquet(f"{out_dir}/feature_importances")
-        model.write().overwrite().save(f"{out_dir}/model")
+    out_dir = out_dir or fresh_subdir(spark, "load_boosted_model")
+    importances = model.stages[-1].featureImportances.toArray().tolist()
+    spark.createDataFrame(list(zip(FEATURES, importances)), "feature string, importance double").write.mode(
+        "overwrite").parquet(f"{out_dir}/feature_importances")
+    model.write().overwrite().save(f"{out_dir}/model")
     return model.transform(hold).select("zone", "h", F.col("load_mw").alias("actual"), F.col("prediction").alias(
         "predicted"))
 
 
-def load_boosted_forecast(spark: SparkSession, data_dir: str, trees: int = 40, seed: int = 11,
+def load_boosted_forecast(spark: SparkSession, data_dir: str, trees: int = 1000, seed: int = 11,
                           out_dir: str | None = None) -> DataFrame:
-    """One-step-ahead boosted-tree forecast of each zone's holdout; importances and the model go to ``out_dir``
+    """One-step-ahead boosted-tree forecast of each zone's holdout. Up to ``trees`` trees are added, until a tenth of
+    the training hours, kept for validation, shows no further gain; importances and the model go to ``out_dir``
     (default: a new folder under the shared checkpoint folder)."""
     p = boosted_predictions(spark, regular_load(spark, data_dir), trees, seed, out_dir)
     return p.select("zone", hour_ts("h").alias("ts"), "actual", "predicted")
@@ -323,7 +321,10 @@ def _seasonal_ar_zone(pdf: pd.DataFrame) -> pd.DataFrame:
     keep = hold.load_mw.notna().to_numpy()
     out = pd.DataFrame({"zone": hold.zone, "h": hold.h, "actual": hold.load_mw, "predicted": np.nan})
     y = train.load_mw.interpolate(limit_direction="both").to_numpy(float)
-    if len(y) < 24 * 14 or len(hold) == 0 or np.isnan(y).any():
+    if len(hold) == 0 or len(y) == 0 or np.isnan(y).all():
+        return out[keep]
+    if len(y) < 24 * 14:  # too short to fit: the last day goes on
+        out["predicted"] = np.resize(y[-24:], len(hold))
         return out[keep]
     z = y[25:] - y[24:-1] - y[1:-24] + y[:-25]
     params = np.tanh(_nelder_mead(lambda q: float(np.sum(_sarima_residuals(z, np.tanh(q))[50:] ** 2)), np.zeros(5)))
@@ -409,12 +410,11 @@ def harmonic_predictions(spark: SparkSession, reg: DataFrame, horizon: int = HOL
 
     part_schema = "zone string, gram array<double>, xy array<double>, yy double, n long"
     parts = train.mapInPandas(partial, part_schema)
-    summed = parts.groupBy("zone").agg(
-        F.aggregate(F.collect_list("gram"), F.array_repeat(F.lit(0.0), k * k),
-                    lambda acc, g: F.zip_with(acc, g, lambda a, b: a + b)).alias("gram"),
-        F.aggregate(F.collect_list("xy"), F.array_repeat(F.lit(0.0), k),
-                    lambda acc, g: F.zip_with(acc, g, lambda a, b: a + b)).alias("xy"),
-        F.sum("yy").alias("yy"), F.sum("n").alias("n"))
+    cells = parts.select("zone", F.posexplode(F.concat("gram", "xy", F.array("yy", F.col("n").cast("double")))).alias("i", "v"))
+    sums = cells.groupBy("zone", "i").agg(F.sum("v").alias("v")).groupBy("zone").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("i", "v"))), lambda c: c["v"]).alias("v"))
+    summed = sums.select("zone", F.slice("v", 1, k * k).alias("gram"), F.slice("v", k * k + 1, k).alias("xy"),
+                         F.get("v", F.lit(k * k + k)).alias("yy"), F.get("v", F.lit(k * k + k + 1)).alias("n"))
 
     def solve(pdf: pd.DataFrame) -> pd.DataFrame:
         rows = []
@@ -453,7 +453,7 @@ def load_harmonic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("zone", hour_ts("h").alias("ts"), "actual", "predicted", "lower", "upper")
 
 
-def forecast_leaderboard(spark: SparkSession, data_dir: str, trees: int = 40, seed: int = 11) -> DataFrame:
+def forecast_leaderboard(spark: SparkSession, data_dir: str, trees: int = 1000, seed: int = 11) -> DataFrame:
     reg = reusable(spark, regular_load(spark, data_dir))
     preds = naive_predictions(reg).unionByName(
         boosted_predictions(spark, reg, trees, seed, None).withColumn("model", F.lit("boosted"))).unionByName(
@@ -536,7 +536,7 @@ LOAD_CLIP_SIGMA_SQL = """
 WITH s AS (SELECT zone, avg(load_mw) AS m, stddev_samp(load_mw) AS sd FROM load_hourly WHERE load_mw IS NOT NULL
            GROUP BY zone)
 SELECT l.zone, l.ts, l.load_mw,
-       CASE WHEN s.sd IS NULL THEN l.load_mw ELSE least(greatest(l.load_mw, s.m - 3 * s.sd), s.m + 3 * s.sd) END
+       CASE WHEN s.sd IS NULL OR l.load_mw IS NULL THEN l.load_mw ELSE least(greatest(l.load_mw, s.m - 3 * s.sd), s.m + 3 * s.sd) END
          AS clipped
 FROM load_hourly l LEFT JOIN s USING (zone)
 """

@@ -112,8 +112,19 @@ def ad_spend_conform(spark: SparkSession, data_dir: str, require_lines: bool = F
     return conform_ads(raw)
 
 
-def ad_export_line_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ad_rows").groupBy("export_file").agg(F.count(F.lit(1)).alias("lines"))
+def ad_export_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each export can be loaded: a network export needs spend, an affiliate export may lack it."""
+    raw = read_table(spark, data_dir, "ad_rows")
+    spend = F.col("spend").isNotNull()
+    files = raw.groupBy("export_file").agg(
+        F.count("*").alias("lines"), F.bool_or(F.col("affiliate_name").isNotNull() | F.col("affiliate_id").isNotNull()).alias("affiliate"),
+        F.bool_or(spend).alias("has_spend"), F.count_if(spend & parse_plain_decimal("spend").isNull()).alias("bad_spend"))
+    loaded = conform_ads(raw).groupBy("export_file").agg(
+        F.count_if(F.col("campaign_start_date").isNull()).alias("undated"), money_sum("spend_usd").alias("spend_usd"))
+    accepted = F.col("has_spend") | F.col("affiliate")
+    return files.join(loaded, "export_file").select(
+        "export_file", "lines", F.when(F.col("affiliate"), "affiliate").otherwise("network").alias("layout"), "has_spend",
+        accepted.alias("accepted"), "bad_spend", "undated", F.when(accepted, F.col("spend_usd")).alias("spend_usd"))
 
 
 # ---------------------------------------------------------------- attribution
@@ -268,9 +279,13 @@ def segment_economics_from(cac: DataFrame, purch: DataFrame, year: int = 2025) -
     )
 
 
-def segment_economics(spark: SparkSession, data_dir: str, year: int = 2025) -> DataFrame:
+def segment_economics(spark: SparkSession, data_dir: str, year: int = 2025, ad_source: Sequence[str] | None = None,
+                      platform: Sequence[str] | None = None, country: Sequence[str] | None = None) -> DataFrame:
+    """Economics of each ad source, platform and country within the selected segments and year."""
+    sel = {"ad_source": ad_source, "platform": platform, "country": country}
     purch = purchases(spark, data_dir)
-    return segment_economics_from(cac_from(purch, ads(spark, data_dir)), purch, year)
+    cac = cac_from(purch, ads(spark, data_dir))
+    return segment_economics_from(filter_segments(cac, sel), filter_segments(purch, sel), year)
 
 
 def segment_economics_display(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,10 +324,13 @@ def headline_kpis(spark: SparkSession, data_dir: str, ad_source: Sequence[str] |
                     ltv_v.alias("ltv"), safe_div(ltv_v, cac_v).alias("ltv_cac"))
 
 
-def cost_revenue_trend(spark: SparkSession, data_dir: str, grain: str = "month") -> DataFrame:
-    cost = ads(spark, data_dir).where(F.col("campaign_start_date").isNotNull()).groupBy(
+def cost_revenue_trend(spark: SparkSession, data_dir: str, grain: str = "month", ad_source: Sequence[str] | None = None,
+                       platform: Sequence[str] | None = None, country: Sequence[str] | None = None) -> DataFrame:
+    """Cost and revenue per period within the selected segments."""
+    sel = {"ad_source": ad_source, "platform": platform, "country": country}
+    cost = filter_segments(ads(spark, data_dir), sel).where(F.col("campaign_start_date").isNotNull()).groupBy(
         period_start("campaign_start_date", grain).alias("period_start")).agg(money_sum("spend_usd").alias("cost"))
-    rev = purchases(spark, data_dir).where(F.col("purchase_ts").isNotNull()).groupBy(
+    rev = filter_segments(purchases(spark, data_dir), sel).where(F.col("purchase_ts").isNotNull()).groupBy(
         period_start("purchase_ts", grain).alias("period_start")).agg(money_sum("amount").alias("revenue"))
     j = cost.join(rev, "period_start", "full").select(
         "period_start", F.coalesce("cost", F.lit(0.0)).alias("cost"), F.coalesce("revenue", F.lit(0.0)).alias("revenue"))

@@ -73,6 +73,7 @@ SCHEMAS: dict[str, StructType] = {
         ("workingday", I), ("weathersit", I), ("temp", D), ("atemp", D), ("hum", D), ("windspeed", D),
         ("casual", I), ("registered", I), ("cnt", I),
     ),
+    "leads": _schema(("lead_id", L), ("segment", S), ("score", S), ("deals", L), ("meetings", L), ("payments", L)),
     "weather_feed": _schema(("record_id", L), ("batch_id", S), ("source", S), ("fetched_at", TS), ("payload", S)),
 }
 

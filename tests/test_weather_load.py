@@ -62,7 +62,8 @@ def test_stream_survives_restart_and_replays(spark, expected, tmp_path):
     start_weather_stream(spark, str(src), target, state, files_per_batch=2).awaitTermination()
     assert _sorted_rows(weather.fact_table(spark, target).toPandas()) == expected
     gates = pd.read_parquet(os.path.join(state, "gate"))
-    assert set(gates.batch_id) == set(feed.batch_id)
+    assert gates.records.sum() == len(feed) + len(parts[0])
+    assert len(gates) == half + -(-(len(parts) - half + 1) // 2)
 
 
 def test_registered_stream_query_matches_backfill(spark, expected):
