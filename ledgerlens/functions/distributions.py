@@ -215,11 +215,6 @@ def normal_cdf(z: pd.Series) -> pd.Series:
     return _vectorize(normal_cdf_value, z)
 
 
-@F.pandas_udf(DoubleType())
-def normal_ppf(p: pd.Series) -> pd.Series:
-    return _vectorize(normal_ppf_value, p)
-
-
 @F.pandas_udf(DoubleType())
 def t_two_sided_p(t: pd.Series, df: pd.Series) -> pd.Series:
     """Two-sided Student t p-value."""
@@ -231,16 +226,6 @@ def t_quantile(p: pd.Series, df: pd.Series) -> pd.Series:
     return _vectorize(t_quantile_value, p, df)
 
 
-@F.pandas_udf(DoubleType())
-def f_sf(f: pd.Series, d1: pd.Series, d2: pd.Series) -> pd.Series:
-    return _vectorize(f_sf_value, f, d1, d2)
-
-
-@F.pandas_udf(DoubleType())
-def chi2_sf(x: pd.Series, df: pd.Series) -> pd.Series:
-    return _vectorize(chi2_sf_value, x, df)
-
-
 @F.pandas_udf(DoubleType())
 def poisson_sf(k: pd.Series, lam: pd.Series) -> pd.Series:
     return _vectorize(lambda a, b: poisson_sf_value(int(a), b), k, lam)

@@ -25,7 +25,7 @@ from ..functions.numeric import round_half_even
 from ..operators.ordered import exact_quantiles
 from ..operators.series import (at_offset, chunk_window, complete_mean, hour_index, hour_ts, regular_hours,
                                 with_halo)
-from ..session import fresh_subdir, reusable
+from ..session import fresh_subdir, reusable, written
 from ..sources.tables import read_table
 
 HOLDOUT_HOURS = 720
@@ -108,8 +108,9 @@ def load_seasonal_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _zone_moments(raw: DataFrame) -> DataFrame:
-    return raw.where(F.col("load_mw").isNotNull()).groupBy("zone").agg(
-        F.avg("load_mw").alias("_mean"), F.stddev_samp("load_mw").alias("_sd"))
+    """Mean and deviation per zone, stored so that the planner knows their size and joins them without a shuffle."""
+    return written(raw.sparkSession, raw.where(F.col("load_mw").isNotNull()).groupBy("zone").agg(
+        F.avg("load_mw").alias("_mean"), F.stddev_samp("load_mw").alias("_sd")), "zone_moments")
 
 
 def load_zscore_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,8 @@ from ..functions.numeric import parse_plain_decimal, round_half_even, safe_div,
 from ..functions.text import KNOWN_SOURCES, canonical_source, is_blank, lower_trim, upper_trim
 from ..functions.formatting import currency_text, multiple_text
 from ..operators.ordered import previous_in_order
+from ..session import fresh_subdir, written
+from ..sources.files import sink_csv
 from ..sources.tables import SCHEMAS, read_table
 
 SEGMENT = ["ad_source", "platform", "country"]
@@ -167,17 +169,18 @@ def cac_from(purch: DataFrame, ad_lines: DataFrame) -> DataFrame:
 
 def cac_report(spark: SparkSession, data_dir: str, out_path: str | None = None,
                bad_dates: Observation | None = None) -> DataFrame:
-    """Acquisition cost per (source, platform, country); writes a header CSV sorted by the key when asked."""
+    """Acquisition cost per (source, platform, country), also written as a header CSV sorted by the key. As in all
+    reports here, the folder defaults to a new one under the session's shared folder."""
     purch = conform_purchases(read_table(spark, data_dir, "purchases"), bad_dates)
-    result = cac_from(purch, ads(spark, data_dir))
-    if out_path:
-        write_csv(result.orderBy(*SEGMENT), out_path)
-    return result
+    return with_csv(cac_from(purch, ads(spark, data_dir)), out_path, "cac_report", *SEGMENT)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    """Overwrite ``path`` with a header CSV (one file per partition)."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+def with_csv(result: DataFrame, path: str | None, name: str, *order: str) -> DataFrame:
+    """Write a report as CSV and return it, computed once."""
+    spark = result.sparkSession
+    result = written(spark, result, name)
+    sink_csv(result.orderBy(*order), path or fresh_subdir(spark, f"{name}_csv"))
+    return result
 
 
 def affiliate_cac_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
@@ -191,13 +194,10 @@ def affiliate_cac_report(spark: SparkSession, data_dir: str, out_path: str | Non
     cust = firsts.groupBy("affiliate_id", "country", "platform").agg(F.count(F.lit(1)).alias("_n"))
     j = spend.join(cust, ["affiliate_id", "country", "platform"], "left")
     n = F.coalesce(F.col("_n"), F.lit(0)).cast("long")
-    result = j.select(
+    return with_csv(j.select(
         *keys, n.alias("new_customers"), round_half_even("_spend", 2).alias("total_spend_usd"),
         F.when(n > 0, round_half_even(F.col("_spend") / n, 2)).alias("cac_usd"),
-    )
-    if out_path:
-        write_csv(result, out_path)
-    return result
+    ), out_path, "affiliate_cac_report", *keys)
 
 
 def ltv_by(purch: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -217,10 +217,7 @@ def ltv_by(purch: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def user_ltv_report(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    result = ltv_by(purchases(spark, data_dir), ["user_id", *SEGMENT])
-    if out_path:
-        write_csv(result.orderBy("user_id", "first_purchase_date"), out_path)
-    return result
+    return with_csv(ltv_by(purchases(spark, data_dir), ["user_id", *SEGMENT]), out_path, "user_ltv_report", "user_id", "first_purchase_date")
 
 
 def campaign_ltv_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,8 +457,13 @@ def purchase_sample(spark: SparkSession, data_dir: str, n: int = 10000, seed: in
     """Seeded sample of exactly min(n, rows) raw rows: a top-n on a seeded hash (partitioning-independent)."""
     raw = read_table(spark, data_dir, "purchases")
     key = F.xxhash64(F.lit(seed), *[F.coalesce(F.col(c), F.lit("\u0000null")) for c in RAW_PURCHASE_COLUMNS])
-    return raw.withColumn("_h", key).orderBy("_h", *[F.col(c).asc_nulls_first() for c in RAW_PURCHASE_COLUMNS]).limit(
-        n).drop("_h")
+    keyed = raw.withColumn("_h", key)
+    # Twice the rows that the sample needs lie below this hash; only they are sorted.
+    rows = raw.count()
+    if rows > 4 * n:
+        low = keyed.where(F.col("_h") <= int(2 * n / rows * 2**64) - 2**63)
+        keyed = low if low.count() >= n else keyed
+    return keyed.orderBy("_h", *[F.col(c).asc_nulls_first() for c in RAW_PURCHASE_COLUMNS]).limit(n).drop("_h")
 
 
 def purchase_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -475,6 +477,7 @@ def purchase_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = gaps.groupBy("ad_source").agg(
         F.count(F.lit(1)).alias("n_gaps"), F.avg("gap").alias("mean_gap_s"), F.stddev_samp("gap").alias("std_gap_s"),
         F.max("gap").alias("max_gap_s"))
+    stats = written(spark, stats, "purchase_gap_means")  # of known size, so the join needn't shuffle the gaps
     above = gaps.join(stats.select("ad_source", "mean_gap_s"), "ad_source").groupBy("ad_source").agg(
         F.count_if(F.col("gap") > F.col("mean_gap_s")).alias("_above"))
     return stats.join(above, "ad_source").select(

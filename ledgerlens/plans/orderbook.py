@@ -13,6 +13,7 @@ from pyspark.sql.types import NumericType
 
 from ..functions.numeric import parse_plain_decimal
 from ..operators.ordered import previous_in_order
+from ..session import fresh_subdir, written
 from ..sources.tables import read_table, table_path
 
 LEVELS = 10
@@ -108,6 +109,7 @@ def book_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
     stats = gaps.groupBy("feed_id", "msg_type").agg(
         F.count(F.lit(1)).alias("n_gaps"), F.avg("gap").alias("mean_gap_ns"), F.stddev_samp("gap").alias("std_gap_ns"),
         F.max("gap").alias("max_gap_ns"))
+    stats = written(spark, stats, "book_gap_means")  # of known size, so the join needn't shuffle the gaps
     above = gaps.join(stats.select("feed_id", "msg_type", "mean_gap_ns"), ["feed_id", "msg_type"]).groupBy(
         "feed_id", "msg_type").agg(F.count_if(F.col("gap") > 2 * F.col("mean_gap_ns")).alias("_above"))
     return stats.join(above, ["feed_id", "msg_type"]).select(
@@ -126,7 +128,7 @@ def _book_numeric(name: str) -> bool:
 
 
 def book_audit_summary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Counts of the eleven error types; with ``out_dir`` the violating rows of each row-level check are written."""
+    """Counts of the eleven error types; the violating rows of each row-level check are written to ``out_dir``."""
     msgs = book(spark, data_dir)
     mismatched = stored_text_columns(spark, data_dir, "book_messages", _book_numeric)
     cols = msgs.columns
@@ -165,12 +167,12 @@ def book_audit_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
     result = parts[0]
     for part in parts[1:]:
         result = result.unionByName(part)
-    if out_dir:
-        sequence_gaps_from(msgs).write.mode("overwrite").parquet(f"{out_dir}/sequence_violations")
-        level_monotonicity_from(msgs).write.mode("overwrite").parquet(f"{out_dir}/level_monotonicity")
-        crossed_from(msgs).write.mode("overwrite").parquet(f"{out_dir}/crossed_book")
-        clock_skew_from(msgs).write.mode("overwrite").parquet(f"{out_dir}/clock_skew")
-        msgs.where(negative_count() | negative_amount() | amount_without_count()).write.mode("overwrite").parquet(f"{out_dir}/trade_rules")
+    out_dir = out_dir or fresh_subdir(spark, "book_audit")
+    sequence_gaps_from(msgs).write.mode("overwrite").parquet(f"{out_dir}/sequence_violations")
+    level_monotonicity_from(msgs).write.mode("overwrite").parquet(f"{out_dir}/level_monotonicity")
+    crossed_from(msgs).write.mode("overwrite").parquet(f"{out_dir}/crossed_book")
+    clock_skew_from(msgs).write.mode("overwrite").parquet(f"{out_dir}/clock_skew")
+    msgs.where(negative_count() | negative_amount() | amount_without_count()).write.mode("overwrite").parquet(f"{out_dir}/trade_rules")
     return result
 
 

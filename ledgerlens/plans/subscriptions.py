@@ -14,6 +14,7 @@ from ..functions.dates import month_index, month_start
 from ..functions.numeric import mean_of_cents, parse_money, percent, round_half_even, safe_div
 from ..operators.ordered import quantile_columns
 from ..operators.relational import join_null_safe
+from ..session import fresh_subdir
 from ..sources.tables import read_table
 
 RAW_INVOICE_COLUMNS = [
@@ -69,12 +70,11 @@ def clean_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def invoice_conform(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Clean invoices; when ``out_path`` is given, also write them as a Parquet table."""
-    clean = clean_invoices(spark, data_dir)
-    if out_path:
-        clean.write.mode("overwrite").parquet(out_path)
-        return spark.read.parquet(out_path)
-    return clean
+    """Clean invoices, written to ``out_path`` as ``invoices``, next to ``dropped``: the rows dropped for each reason."""
+    out_path = out_path or fresh_subdir(spark, "invoice_conform")
+    invoice_drop_report(read_table(spark, data_dir, "invoices")).write.mode("overwrite").parquet(f"{out_path}/dropped")
+    clean_invoices(spark, data_dir).write.mode("overwrite").parquet(f"{out_path}/invoices")
+    return spark.read.parquet(f"{out_path}/invoices")
 
 
 def monthly_activity(clean: DataFrame) -> DataFrame:
