@@ -10,6 +10,7 @@ import math
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from ..functions.numeric import parse_plain_decimal, percent, safe_div
 from ..operators.ordered import quantile_columns
 from ..operators.relational import join_null_safe
 from ..operators.stats import correlation_pairs
-from ..session import fresh_subdir, written
+from ..session import fresh_subdir, reusable, written
 from ..sources.tables import SCHEMAS, read_table, table_path
 
 SNAPSHOT_COLUMNS = [f.name for f in SCHEMAS["subscribers"].fields]
@@ -115,6 +116,32 @@ def churn_drivers(spark: SparkSession, data_dir: str, model_path: str | None = N
         Window.orderBy(F.col("importance").desc(), "feature")).cast("int"))
 
 
+def churn_alerts(spark: SparkSession, data_dir: str, trees: int = 50, seed: int = 42) -> DataFrame:
+    """Each customer's risk of leaving, and the rank of those still there.
+
+    Customers are split in two by a hash of their id, and each half is scored by a forest fitted on the other.
+    """
+    s = subscribers(spark, data_dir).withColumn("_half", F.pmod(F.xxhash64("customer_id"), F.lit(2)))
+    scored = []
+    for half in (0, 1):
+        model, _ = fit_churn_forest(s.where(F.col("_half") != half), trees, seed)
+        risk = F.coalesce(F.get(vector_to_array("probability"), F.lit(1)), F.lit(0.0))
+        scored.append(model.transform(churn_features(s.where(F.col("_half") == half))).select(
+            "customer_id", risk.alias("churn_risk"), _churned().alias("_left")))
+    risks = written(spark, scored[0].unionByName(scored[1]), "churn_risks")
+    left = F.coalesce("_left", F.lit(False))
+    # Sorted partitions number their own rows; the sizes of the partitions before complete the rank.
+    order = reusable(spark, risks.where(~left).orderBy(F.desc("churn_risk"), "customer_id").select(
+        "customer_id", "churn_risk", F.monotonically_increasing_id().alias("_at")))
+    part, row = F.shiftright("_at", 33), F.col("_at").bitwiseAND(F.lit((1 << 33) - 1))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = order.groupBy(part.alias("_part")).agg(F.count("*").alias("_n")).select(
+        "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
+    ranked = order.withColumn("_part", part).join(F.broadcast(sizes), "_part").select(
+        "customer_id", "churn_risk", (F.col("_before") + row + 1).alias("risk_rank"))
+    return ranked.unionByName(risks.where(left).select("customer_id", "churn_risk", F.lit(None).cast("long").alias("risk_rank")))
+
+
 def coded_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correlations after coding text columns by first appearance in customer_id order."""
     s = subscribers(spark, data_dir)

@@ -334,6 +334,26 @@ def cost_revenue_trend(spark: SparkSession, data_dir: str, grain: str = "month",
     return j.unpivot(["period_start"], ["cost", "revenue"], "metric", "amount")
 
 
+def dashboard_report(spark: SparkSession, data_dir: str, ad_source: Sequence[str] = ("google", "facebook", "instagram"),
+                     platform: Sequence[str] = ("ios", "android"), country: Sequence[str] = ("US", "DE", "GB", "FR"),
+                     year: int = 2025) -> DataFrame:
+    """Every figure of the dashboard for one selection, in long form: headline totals, the monthly trend, and the
+    economics of each ad source, platform and country."""
+    sel = {"ad_source": ad_source, "platform": platform, "country": country}
+
+    def long(df: DataFrame, panel: F.Column, item: F.Column, skip: Sequence[str] = ()) -> DataFrame:
+        figures = [c for c in df.columns if c not in skip]
+        return df.select(panel.alias("panel"), item.alias("item"), *[F.col(c).cast("double") for c in figures]).unpivot(
+            ["panel", "item"], figures, "metric", "value")
+
+    trend = cost_revenue_trend(spark, data_dir, "month", **sel).where(_in_year("period_start", year)).select(
+        F.lit("trend").alias("panel"), F.date_format("period_start", "yyyy-MM-dd").alias("item"), "metric",
+        F.col("amount").alias("value"))
+    segments = segment_economics(spark, data_dir, year, **sel)
+    return long(headline_kpis(spark, data_dir, **sel, year=year), F.lit("headline"), F.lit("all")).unionByName(trend).unionByName(
+        long(segments, F.col("dimension"), F.col("value"), ("dimension", "value")))
+
+
 def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
     purch = purchases(spark, data_dir)
     cac = cac_from(purch, ads(spark, data_dir)).select(*SEGMENT)

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from ..functions.dates import is_weekend, weekday_name
 from ..functions.numeric import safe_div
-from ..operators.stats import wilcoxon_signed_rank
+from ..functions.distributions import t_two_sided_p
+from ..operators.stats import shapiro_wilk, wilcoxon_signed_rank
+from ..session import reusable
 from ..sources.tables import read_table
 
 STEP_COLUMNS = ["user_id", "platform", "reg_date", "steps_date", "steps"]
@@ -101,10 +103,34 @@ def step_change_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
                     safe_div(F.col("_fall") * 100.0, "_n").alias("falling_pct"))
 
 
-def step_wilcoxon(spark: SparkSession, data_dir: str) -> DataFrame:
+def paired_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each panel user's means and their difference ``d``, under 'all' and under the user's platform."""
     p = step_pre_post_panel(spark, data_dir).withColumn("d", F.col("after_mean") - F.col("before_mean"))
-    p = p.withColumn("_pl", F.explode(F.array_compact(F.array(F.lit("all"), F.col("platform")))))
-    return wilcoxon_signed_rank(p.select(F.col("_pl").alias("platform"), "d"), ["platform"], "d")
+    groups = F.explode(F.array_compact(F.array(F.lit("all"), F.col("platform"))))
+    return p.select(groups.alias("platform"), "before_mean", "after_mean", "d")
+
+
+def step_wilcoxon(spark: SparkSession, data_dir: str) -> DataFrame:
+    return wilcoxon_signed_rank(paired_changes(spark, data_dir), ["platform"], "d")
+
+
+def step_impact_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Did registration change how much people walk? The test fits the differences: a paired t-test if they look normal,
+    else the signed-rank test."""
+    p = reusable(spark, paired_changes(spark, data_dir))
+    means = p.groupBy("platform").agg(
+        F.count("*").alias("users"), F.avg("before_mean").alias("before_mean"), F.avg("after_mean").alias("after_mean"),
+        F.avg("d").alias("_d"), F.stddev_samp("d").alias("_sd"))
+    shape = shapiro_wilk(p, ["platform"], "d").select("platform", "w", F.col("p_value").alias("shapiro_p"))
+    ranks = wilcoxon_signed_rank(p, ["platform"], "d").select("platform", F.col("p_value").alias("_rank_p"))
+    t = F.try_divide(F.col("_d") * F.sqrt("users"), F.col("_sd"))
+    paired = F.when(t.isNotNull(), t_two_sided_p(F.coalesce(t, F.lit(0.0)), F.greatest(F.col("users") - 1, F.lit(1)).cast("double")))
+    x = means.join(shape, "platform", "left").join(ranks, "platform", "left").withColumn("_t_p", paired)
+    normal = F.coalesce(F.col("shapiro_p") > 0.05, F.lit(False))
+    x = x.withColumn("test", F.when(normal, "paired_t").otherwise("wilcoxon")).withColumn(
+        "p_value", F.when(normal, F.col("_t_p")).otherwise(F.col("_rank_p")))
+    return x.select("platform", "users", "before_mean", "after_mean", "w", "shapiro_p", "test", "p_value",
+                    F.coalesce(F.col("p_value") < 0.05, F.lit(False)).alias("significant"))
 
 
 def step_missing_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -120,3 +120,43 @@ def test_repeated_and_missing_hours(spark, tmp_path):
     store(spark, tmp_path, "load_hourly", [("z", datetime(2017, 1, 1, h), v) for h, v in zip(hours, loads)])
     found = sorted((r.ts.hour, r.issue, r.readings) for r in load.load_regularity_report(spark, str(tmp_path)).collect())
     assert found == [(0, "repeated", 2), (1, "missing", 0), (2, "missing", 0), (4, "missing", 2), (4, "repeated", 2)]
+
+
+def test_leavers_rank_above_stayers(spark, sf_dir):
+    from ledgerlens.plans import churn
+    from ledgerlens.sources.tables import read_table
+
+    known = read_table(spark, sf_dir, "subscribers").select("customer_id", "churn", "contract").toPandas()
+    found = churn.churn_alerts(spark, sf_dir).toPandas().merge(known, on="customer_id")
+    assert len(found) == len(known) and found.churn_risk.between(0, 1).all()
+    stay = found[found.churn != "Yes"].sort_values(["churn_risk", "customer_id"], ascending=[False, True])
+    assert stay.risk_rank.tolist() == list(range(1, len(stay) + 1))
+    assert found[found.churn == "Yes"].risk_rank.isna().all()
+
+    def chance(score):
+        ranks, left = score.rank(), found.churn == "Yes"
+        return (ranks[left].sum() - left.sum() * (left.sum() + 1) / 2) / left.sum() / (~left).sum()
+
+    by_contract = (found.churn == "Yes").groupby(found.contract).transform("mean")
+    assert chance(found.churn_risk) > chance(by_contract)
+
+
+def test_study_chooses_its_test(spark, sf_dir):
+    from ledgerlens.plans import steps
+
+    ranks = {r.platform: r.p_value for r in steps.step_wilcoxon(spark, sf_dir).collect()}
+    for r in steps.step_impact_study(spark, sf_dir).collect():
+        assert r.test == ("paired_t" if r.shapiro_p is not None and r.shapiro_p > 0.05 else "wilcoxon")
+        assert r.test == "paired_t" or r.p_value == ranks[r.platform]
+        assert r.significant == (r.p_value is not None and r.p_value < 0.05)
+
+
+def test_dashboard_agrees_with_its_parts(spark, sf_dir):
+    from ledgerlens.plans import marketing
+
+    found = {(r.panel, r.item, r.metric): r.value for r in marketing.dashboard_report(spark, sf_dir).collect()}
+    for panel in ("ad_source", "platform", "country"):
+        revenue = sum(v for (p, _, m), v in found.items() if (p, m) == (panel, "revenue"))
+        assert revenue == pytest.approx(found["headline", "all", "total_revenue"])
+    assert {i for p, i, _ in found if p == "platform"} <= {"ios", "android"}
+    assert sum(v for (p, _, m), v in found.items() if (p, m) == ("trend", "revenue")) == pytest.approx(found["headline", "all", "total_revenue"])
