@@ -46,6 +46,12 @@ def parse_money(c: str | Column) -> Column:
     return F.when(t.rlike(PLAIN_DECIMAL), t.try_cast("double"))
 
 
+def parse_percent(c: str | Column) -> Column:
+    """Percentage text such as ``62%`` as a fraction; anything else gives NULL."""
+    t = F.trim(col_(c))
+    return F.when(t.endswith("%"), parse_plain_decimal(F.regexp_replace(t, r"\s*%$", "")) / F.lit(100.0))
+
+
 def percent(num: str | Column, den: str | Column) -> Column:
     """100 x num / den, NULL on a zero denominator."""
     return safe_div(col_(num) * F.lit(100.0), den)

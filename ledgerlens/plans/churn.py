@@ -15,7 +15,7 @@ from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.numeric import parse_plain_decimal, percent, safe_div
+from ..functions.numeric import parse_percent, parse_plain_decimal, percent, round_half_even, safe_div
 from ..operators.ordered import quantile_columns
 from ..operators.relational import join_null_safe
 from ..operators.stats import correlation_pairs
@@ -76,6 +76,49 @@ def churn_curve(spark: SparkSession, data_dir: str) -> DataFrame:
                     safe_div("churned", F.col("retained") + F.col("churned")).alias("churn_rate"))
 
 
+def published_churn_rates(s: DataFrame) -> DataFrame:
+    """Churn the way a press release prints it: per contract and age group, the customers and a whole percentage as
+    text. Contracts that lack one of the groups are left out."""
+    group = F.when(F.col("senior_citizen") == 1, F.lit("senior")).otherwise(F.lit("other"))
+    rates = s.groupBy("contract", group.alias("age_group")).agg(
+        F.count("*").alias("customers"), round_half_even(F.count_if(_churned()) * 100.0 / F.count("*"), 0).alias("_pct"))
+    groups = F.count("*").over(Window.partitionBy("contract"))
+    return rates.withColumn("_groups", groups).where(F.col("_groups") == 2).select(
+        "contract", "age_group", "customers", F.concat(F.col("_pct").cast("long").cast("string"), F.lit("%")).alias("churn_rate"))
+
+
+def rates_paradox(published: DataFrame) -> DataFrame:
+    """Churned customers recovered from published percentages, per contract and over all of them (contract ``all``).
+
+    ``reversal`` tells whether the group that leads over all contracts trails in every single one.
+    """
+    rate = parse_percent("churn_rate")
+    churned = round_half_even(F.col("customers") * F.rint(rate * 100) / 100, 0).cast("long")
+    values = {"customers": F.col("customers"), "churned": churned, "rate": rate}
+    strata = published.groupBy("contract").agg(*[
+        F.max(F.when(F.col("age_group") == g, v)).alias(f"{g}_{n}") for g in ("senior", "other") for n, v in values.items()])
+    leader = F.when(F.col("senior_rate") > F.col("other_rate"), F.lit("senior")).when(
+        F.col("senior_rate") < F.col("other_rate"), F.lit("other")).otherwise(F.lit("tie"))
+    strata = strata.withColumn("leader", leader)
+    counts = [f"{g}_{n}" for g in ("senior", "other") for n in ("customers", "churned")]
+    pooled = strata.agg(*[F.sum(c).alias(c) for c in counts], F.count("*").alias("_n"),
+                        *[F.count_if(F.col("leader") == g).alias(f"_{g}_leads") for g in ("senior", "other")])
+    pooled = pooled.where(F.col("_n") > 0).select(
+        F.lit("all").alias("contract"), "*", *[(F.col(f"{g}_churned") / F.col(f"{g}_customers")).alias(f"{g}_rate")
+                                               for g in ("senior", "other")]).withColumn("leader", leader)
+    reversal = ((F.col("leader") == "senior") & (F.col("_other_leads") == F.col("_n"))) | (
+        (F.col("leader") == "other") & (F.col("_senior_leads") == F.col("_n")))
+    rows = strata.unionByName(pooled.select(strata.columns))
+    return rows.crossJoin(pooled.select(reversal.alias("reversal"))).select(
+        "contract", "senior_customers", "senior_churned", "senior_rate", "other_customers", "other_churned", "other_rate",
+        "leader", "reversal")
+
+
+def published_rates_paradox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether published churn rates of seniors and others reverse when the contracts are pooled."""
+    return rates_paradox(published_churn_rates(subscribers(spark, data_dir)))
+
+
 def service_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     s = subscribers(spark, data_dir).where(_churned() & (F.col("internet_service") != "No"))
     long = s.select(*ADD_ONS).unpivot([], ADD_ONS, "service", "value")
@@ -278,6 +321,23 @@ SELECT tenure, any_value({_BAND}) AS band, count(*) FILTER (WHERE churn = 'No')
 FROM subscribers GROUP BY tenure
 """
 
+PUBLISHED_RATES_PARADOX_SQL = """
+WITH g AS (SELECT contract, senior_citizen IS NOT DISTINCT FROM 1 AS senior, count(*) AS n,
+                  CAST(round_even(count(*) FILTER (WHERE churn = 'Yes') * 100.0 / count(*), 0) AS BIGINT) AS pct
+           FROM subscribers GROUP BY ALL),
+s AS (SELECT a.contract, a.n AS sn, CAST(round_even(a.n * a.pct / 100.0, 0) AS BIGINT) AS sc, a.pct / 100.0 AS sr,
+             b.n AS n, CAST(round_even(b.n * b.pct / 100.0, 0) AS BIGINT) AS c, b.pct / 100.0 AS r
+      FROM g a JOIN g b ON a.contract IS NOT DISTINCT FROM b.contract AND a.senior AND NOT b.senior),
+u AS (SELECT * FROM s UNION ALL
+      SELECT 'all', sum(sn), sum(sc), sum(sc) / sum(sn), sum(n), sum(c), sum(c) / sum(n) FROM s HAVING count(*) > 0),
+p AS (SELECT (SELECT sum(sc) / sum(sn) - sum(c) / sum(n) FROM s) AS gap, max(sr - r) AS hi, min(sr - r) AS lo FROM s)
+SELECT contract, CAST(sn AS BIGINT) AS senior_customers, CAST(sc AS BIGINT) AS senior_churned, sr AS senior_rate,
+       CAST(n AS BIGINT) AS other_customers, CAST(c AS BIGINT) AS other_churned, r AS other_rate,
+       CASE WHEN sr > r THEN 'senior' WHEN sr < r THEN 'other' ELSE 'tie' END AS leader,
+       (gap > 0 AND hi < 0) OR (gap < 0 AND lo > 0) AS reversal
+FROM u, p
+"""
+
 SERVICE_ADOPTION_SQL = "WITH c AS (SELECT * FROM subscribers WHERE churn = 'Yes' AND internet_service <> 'No'), l AS (" + \
     " UNION ALL ".join(f"SELECT '{c}' AS service, count(*) FILTER (WHERE {c} = 'Yes') AS holders, "
                        f"count(*) FILTER (WHERE {c} = 'No') AS non_holders FROM c" for c in ADD_ONS) + """)

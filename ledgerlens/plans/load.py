@@ -454,6 +454,43 @@ def load_harmonic_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return p.select("zone", hour_ts("h").alias("ts"), "actual", "predicted", "lower", "upper")
 
 
+YEAR_HOURS = 364 * 24  # whole weeks, so that weekdays meet
+LEVEL_HOURS = 28 * 24
+
+
+def next_hours(reg: DataFrame, horizon: int) -> DataFrame:
+    """Load of the ``horizon`` hours after each zone's grid: (zone, h, predicted).
+
+    The load of the same weekday and hour a year earlier, moved by how much the last four weeks differ from theirs.
+    A zone without that history gets the mean of the hour of day in its last observed week, or else its overall mean.
+    Zones without any reading have no forecast.
+    """
+    reg = written(reg.sparkSession, reg.select("zone", "h", "load_mw"), "regular_load")
+    seen = F.when(F.col("load_mw").isNotNull(), F.col("h"))
+    ends = written(reg.sparkSession, reg.groupBy("zone").agg(
+        F.max("h").alias("_end"), F.max(seen).alias("_seen"), F.avg("load_mw").alias("_mean")).where(
+        F.col("_seen").isNotNull()), "zone_ends")
+    known = reg.where(F.col("load_mw").isNotNull()).join(ends, "zone")
+    age = F.col("_seen") - F.col("h")
+    now = F.when(age < LEVEL_HOURS, F.col("load_mw"))
+    then = F.when((age >= YEAR_HOURS) & (age < YEAR_HOURS + LEVEL_HOURS), F.col("load_mw"))
+    moved = known.groupBy("zone").agg(
+        F.when(F.count(then) == LEVEL_HOURS, F.avg(now) - F.avg(then)).alias("_moved"))
+    daily = known.where(age < 7 * 24).groupBy("zone", F.pmod("h", F.lit(24)).alias("_hour")).agg(
+        F.avg("load_mw").alias("_typical"))
+    year_ago = known.where(age < YEAR_HOURS).select("zone", (F.col("h") + YEAR_HOURS).alias("h"),
+                                                    F.col("load_mw").alias("_year_ago"))
+    ahead = ends.select("zone", "_mean", F.explode(F.sequence(F.col("_end") + 1, F.col("_end") + horizon)).alias("h"))
+    out = ahead.withColumn("_hour", F.pmod("h", F.lit(24))).join(year_ago, ["zone", "h"], "left").join(
+        moved, "zone", "left").join(daily, ["zone", "_hour"], "left")
+    return out.select("zone", "h", F.coalesce(F.col("_year_ago") + F.col("_moved"), "_typical", "_mean").alias("predicted"))
+
+
+def load_next_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each zone's load in the 720 hours after its last reading; see ``next_hours``."""
+    return next_hours(regular_load(spark, data_dir), HOLDOUT_HOURS).select("zone", hour_ts("h").alias("ts"), "predicted")
+
+
 def forecast_leaderboard(spark: SparkSession, data_dir: str, trees: int = 1000, seed: int = 11) -> DataFrame:
     reg = reusable(spark, regular_load(spark, data_dir))
     preds = naive_predictions(reg).unionByName(

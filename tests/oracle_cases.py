@@ -60,6 +60,7 @@ CASES = {
     "churn_by_segment": (churn.churn_by_segment, churn.CHURN_BY_SEGMENT_SQL),
     "tenure_cohorts": (churn.tenure_cohorts, churn.TENURE_COHORTS_SQL),
     "churn_curve": (churn.churn_curve, churn.CHURN_CURVE_SQL),
+    "published_rates_paradox": (churn.published_rates_paradox, churn.PUBLISHED_RATES_PARADOX_SQL),
     "service_adoption": (churn.service_adoption, churn.SERVICE_ADOPTION_SQL),
     "charge_box_stats": (churn.charge_box_stats, churn.CHARGE_BOX_STATS_SQL),
     "tenure_kde": (churn.tenure_kde, churn.TENURE_KDE_SQL),

@@ -160,3 +160,44 @@ def test_dashboard_agrees_with_its_parts(spark, sf_dir):
         assert revenue == pytest.approx(found["headline", "all", "total_revenue"])
     assert {i for p, i, _ in found if p == "platform"} <= {"ios", "android"}
     assert sum(v for (p, _, m), v in found.items() if (p, m) == ("trend", "revenue")) == pytest.approx(found["headline", "all", "total_revenue"])
+
+
+def test_rates_reverse_when_pooled(spark):
+    from ledgerlens.plans import churn
+
+    published = spark.createDataFrame(
+        [("monthly", "senior", 87, "7%"), ("monthly", "other", 270, "13%"), ("yearly", "senior", 263, "27%"),
+         ("yearly", "other", 80, "31%")], "contract string, age_group string, customers long, churn_rate string")
+    rows = {r.contract: r for r in churn.rates_paradox(published).collect()}
+    assert [(rows[c].senior_churned, rows[c].other_churned, rows[c].leader) for c in ("monthly", "yearly", "all")] == [
+        (6, 35, "other"), (71, 25, "other"), (77, 60, "senior")]
+    assert rows["all"].senior_rate == pytest.approx(77 / 350) and all(r.reversal for r in rows.values())
+    assert not any(r.reversal for r in churn.rates_paradox(published.where("contract = 'monthly'")).collect())
+    assert churn.rates_paradox(published.limit(0)).count() == 0
+
+
+def test_claims_follow_their_trend_over_the_year_end(spark, tmp_path):
+    from ledgerlens.plans import claims
+
+    def lines(months):
+        return [{"claim_id": f"c{i}", "month": m, "paid_amount": 100.0 + 10 * i} for i, m in enumerate(months)]
+
+    store(spark, tmp_path, "claims", [(*[row.get(f.name) for f in SCHEMAS["claims"]],) for row in lines(
+        [*range(202309, 202313), *range(202401, 202411), 202413])])
+    found = [(r.month, round(r.forecast, 6)) for r in claims.claims_six_month_forecast(spark, str(tmp_path)).collect()]
+    assert sorted(found) == [(202411, 240.0), (202412, 250.0), (202501, 260.0), (202502, 270.0), (202503, 280.0),
+                             (202504, 290.0)]
+
+
+def test_short_zones_have_a_next_month(spark, tmp_path):
+    from datetime import datetime
+
+    rows = [("day", datetime(2017, 1, 1, h), float(h)) for h in range(24)] + [
+        ("hour", datetime(2017, 1, 1), 5.0), ("gone", datetime(2017, 1, 1), 7.0), ("gone", datetime(2017, 1, 2), None),
+        ("silent", datetime(2017, 1, 1), None)]
+    store(spark, tmp_path, "load_hourly", rows)
+    found = load.load_next_month_forecast(spark, str(tmp_path)).toPandas()
+    assert found.groupby("zone").size().to_dict() == {"day": 720, "hour": 720, "gone": 720}
+    assert (found[found.zone == "day"].ts.dt.hour == found[found.zone == "day"].predicted).all()
+    assert (found[found.zone == "hour"].predicted == 5.0).all() and (found[found.zone == "gone"].predicted == 7.0).all()
+    assert found[found.zone == "gone"].ts.min() == datetime(2017, 1, 2, 1)

@@ -6,6 +6,7 @@ from statistics import NormalDist
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerlens.plans import churn, rentals
 
@@ -122,6 +123,29 @@ def test_harmonic_forecast_quality(spark, sf_dir):
     assert _pooled_mae(out) < _naive_mae(spark, sf_dir, "seasonal_24").mean()
 
 
+def test_next_month_beats_the_last_day(spark, sf_dir, tmp_path):
+    from ledgerlens.plans import load
+    raw = load.raw_load(spark, sf_dir)
+    ends = raw.groupBy("zone").agg(F.max("ts").alias("end"))
+    raw.join(ends, "zone").where(F.col("ts") <= F.col("end") - F.expr("INTERVAL 720 HOURS")).drop("end").write.parquet(
+        str(tmp_path / "load_hourly.parquet"))
+    out = load.load_next_month_forecast(spark, str(tmp_path)).toPandas()
+    assert out.predicted.notna().all()
+    both = out.merge(raw.toPandas().dropna(), on=["zone", "ts"])
+    assert (both.predicted - both.load_mw).abs().mean() < _naive_mae(spark, sf_dir, "seasonal_24").mean()
+
+
+def test_claims_forecast_beats_the_mean(spark, sf_dir, tmp_path):
+    from ledgerlens.plans import claims
+    lines = claims.dated_claims(spark, f"{sf_dir}/../sf0.1")
+    lines.where("month <= 202406").write.parquet(str(tmp_path / "claims.parquet"))
+    totals = lines.groupBy("month").agg(F.sum("paid_amount").alias("total")).toPandas().set_index("month").total
+    out = claims.claims_six_month_forecast(spark, str(tmp_path)).toPandas().set_index("month").forecast
+    assert sorted(out.index) == [202407, 202408, 202409, 202410, 202411, 202412]
+    later = totals[totals.index > 202406]
+    assert (out - later).abs().mean() < (later - totals[totals.index <= 202406].mean()).abs().mean()
+
+
 def test_seasonal_ar_forecast_quality(spark, sf_dir):
     from ledgerlens.plans import load
     out = load.load_seasonal_ar_forecast(spark, sf_dir).toPandas()
