@@ -3,8 +3,8 @@
 Most jobs start from the *regular load*: each zone's readings on a complete
 hourly grid, repeated hours averaged and missing hours interpolated. Windows
 over a zone run in chunks of hours with halos (see ``operators.series``), and
-per-zone model fits either aggregate sufficient statistics across tasks or
-are bounded by a fixed training span, so no task holds a whole zone history.
+per-zone model fits aggregate sufficient statistics across tasks, so no task
+holds a whole zone history.
 """
 
 from __future__ import annotations
@@ -18,10 +18,10 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType
 
 from ..functions.dates import calendar_features
 from ..functions.numeric import round_half_even
+from ..operators.arima import arima_forecast
 from ..operators.ordered import exact_quantiles
 from ..operators.series import (at_offset, chunk_window, complete_mean, hour_index, hour_ts, regular_hours,
                                 with_halo)
@@ -259,100 +259,17 @@ def load_boosted_forecast(spark: SparkSession, data_dir: str, trees: int = 1000,
     return p.select("zone", hour_ts("h").alias("ts"), "actual", "predicted")
 
 
-_FORECAST_SCHEMA = StructType([StructField("zone", StringType()), StructField("h", LongType()),
-                               StructField("actual", DoubleType()), StructField("predicted", DoubleType())])
-
-
-def _nelder_mead(f, x0: np.ndarray, step: float = 0.3, iters: int = 2000, tol: float = 1e-12) -> np.ndarray:
-    """Derivative-free minimisation of ``f`` from ``x0`` (Nelder-Mead simplex)."""
-    n = len(x0)
-    pts = [np.array(x0, float)] + [np.array(x0, float) + step * np.eye(n)[i] for i in range(n)]
-    vals = [f(p) for p in pts]
-    for _ in range(iters):
-        order = np.argsort(vals)
-        pts, vals = [pts[i] for i in order], [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + 1e-12):
-            break
-        c = np.mean(pts[:-1], axis=0)
-        xr = c + (c - pts[-1])
-        fr = f(xr)
-        if fr < vals[0]:
-            xe = c + 2 * (c - pts[-1])
-            fe = f(xe)
-            pts[-1], vals[-1] = (xe, fe) if fe < fr else (xr, fr)
-        elif fr < vals[-2]:
-            pts[-1], vals[-1] = xr, fr
-        else:
-            xc = c + 0.5 * (pts[-1] - c)
-            fc = f(xc)
-            if fc < vals[-1]:
-                pts[-1], vals[-1] = xc, fc
-            else:
-                pts = [pts[0]] + [pts[0] + 0.5 * (p - pts[0]) for p in pts[1:]]
-                vals = [vals[0]] + [f(p) for p in pts[1:]]
-    return pts[int(np.argmin(vals))]
-
-
-def _sarima_residuals(z: np.ndarray, params: np.ndarray) -> np.ndarray:
-    """Innovations of (1 - a1 B - a2 B^2)(1 - s B^24) z = (1 + m B)(1 + n B^24) e, started at zero.
-
-    The moving-average side factors into u = (1 + n B^24) e with (1 + m B) u = a: a first-order recursion for u,
-    then one for e that advances a whole day of 24 phases per step.
-    """
-    a1, a2, s, m, n = params
-    a = np.zeros(len(z))
-    a[26:] = (z[26:] - a1 * z[25:-1] - a2 * z[24:-2] - s * z[2:-24] + a1 * s * z[1:-25] + a2 * s * z[:-26])
-    u = np.zeros(len(z))
-    prev = 0.0
-    for t, at in enumerate(a[26:].tolist(), start=26):
-        prev = at - m * prev
-        u[t] = prev
-    e = np.zeros(len(z))
-    for start in range(26, len(z), 24):
-        stop = min(start + 24, len(z))
-        e[start:stop] = u[start:stop] - n * e[start - 24:stop - 24]
-    return e
-
-
-def _seasonal_ar_zone(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Seasonal ARIMA (2,1,1)x(1,1,1) with period 24 for one zone, fitted by conditional sum of squares on its
-    training span, then forecast recursively over the holdout with future innovations set to zero."""
-    pdf = pdf.sort_values("h")
-    train, hold = pdf[~pdf.holdout], pdf[pdf.holdout]
-    keep = hold.load_mw.notna().to_numpy()
-    out = pd.DataFrame({"zone": hold.zone, "h": hold.h, "actual": hold.load_mw, "predicted": np.nan})
-    y = train.load_mw.interpolate(limit_direction="both").to_numpy(float)
-    if len(hold) == 0 or len(y) == 0 or np.isnan(y).all():
-        return out[keep]
-    if len(y) < 24 * 14:  # too short to fit: the last day goes on
-        out["predicted"] = np.resize(y[-24:], len(hold))
-        return out[keep]
-    z = y[25:] - y[24:-1] - y[1:-24] + y[:-25]
-    params = np.tanh(_nelder_mead(lambda q: float(np.sum(_sarima_residuals(z, np.tanh(q))[50:] ** 2)), np.zeros(5)))
-    a1, a2, s, m, n = params
-    zz, ee, yy = list(z), list(_sarima_residuals(z, params)), list(y)
-    preds = []
-    for _ in range(len(hold)):
-        t = len(zz)
-        zt = (a1 * zz[t - 1] + a2 * zz[t - 2] + s * zz[t - 24] - a1 * s * zz[t - 25] - a2 * s * zz[t - 26]
-              + m * ee[t - 1] + n * ee[t - 24] + m * n * ee[t - 25])
-        zz.append(zt)
-        ee.append(0.0)
-        yy.append(zt + yy[-1] + yy[-24] - yy[-25])
-        preds.append(yy[-1])
-    out["predicted"] = preds
-    return out[keep]
-
-
 def seasonal_ar_predictions(reg: DataFrame, horizon: int = HOLDOUT_HOURS,
                             train_hours: int = AR_TRAIN_HOURS) -> DataFrame:
+    """(zone, h, actual, predicted) over the holdout, from at most ``train_hours`` hours before it."""
     x = with_holdout(reg, horizon)
-    x = x.where(F.col("h") > F.col("_hlt") - train_hours).select("zone", "h", "load_mw", "holdout")
-    return x.groupBy("zone").applyInPandas(_seasonal_ar_zone, _FORECAST_SCHEMA)
+    train = x.where(~F.col("holdout") & (F.col("h") > F.col("_hlt") - train_hours) & F.col("load_mw").isNotNull())
+    hold = x.where("holdout").where(F.col("load_mw").isNotNull()).select("zone", "h", F.col("load_mw").alias("actual"))
+    return hold.join(arima_forecast(train, "zone", "h", "load_mw", horizon), ["zone", "h"], "left")
 
 
 def load_seasonal_ar_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each zone's fit uses at most two years of hours, so one zone's task is bounded whatever the table size."""
+    """Seasonal ARIMA forecast of each zone's holdout, all hours of it from training data alone."""
     p = seasonal_ar_predictions(regular_load(spark, data_dir))
     return p.select("zone", hour_ts("h").alias("ts"), "actual", "predicted")
 

@@ -201,3 +201,15 @@ def test_short_zones_have_a_next_month(spark, tmp_path):
     assert (found[found.zone == "day"].ts.dt.hour == found[found.zone == "day"].predicted).all()
     assert (found[found.zone == "hour"].predicted == 5.0).all() and (found[found.zone == "gone"].predicted == 7.0).all()
     assert found[found.zone == "gone"].ts.min() == datetime(2017, 1, 2, 1)
+
+
+def test_arima_continues_a_regular_series(spark):
+    from ledgerlens.operators.arima import arima_forecast
+
+    hours = spark.range(0, 6000).select(F.lit("long").alias("zone"), F.col("id").alias("h")).union(
+        spark.range(0, 30).select(F.lit("short"), "id"))
+    level = F.when(F.col("zone") == "long", F.col("h") * 0.5).otherwise(F.lit(0.0))
+    series = hours.withColumn("mw", level + F.pmod("h", F.lit(24)) * 10.0)
+    found = {(r.zone, r.h): r.predicted for r in arima_forecast(series, "zone", "h", "mw", 100).collect()}
+    assert found == pytest.approx({("long", h): h * 0.5 + h % 24 * 10.0 for h in range(6000, 6100)} | {
+        ("short", h): h % 24 * 10.0 for h in range(30, 130)}, abs=1e-3)
