@@ -7,8 +7,8 @@ Two kinds of rule decide whether a document stays:
 - a rule across documents: a line that stands in a large share of a host's documents is page furniture (menus,
   notices, licence text). Such lines are removed, and a document that consists mostly of them is rejected.
 
-Copies of a page must not turn its own lines into furniture. A line's documents are therefore told apart by another
-of their lines, the one with the smallest hash: copies agree in it and count once.
+Copies of a page must not turn its own lines into furniture. A line's documents are therefore told apart by a hash of
+their whole text: exact copies agree in it and count once.
 """
 
 from __future__ import annotations
@@ -44,15 +44,13 @@ def common_lines(docs: DataFrame, host: str = "source", min_documents: int = LIN
     """Lines above the limits per host: ``host``, ``common`` (array of line hashes).
 
     A host has at most (lines per document / ``max_share``) of them, whatever its size. A NULL host counts as one
-    host. Line hashes are counted before they are shuffled, and a line's documents are spread over the cluster by
-    the line that tells them apart, so no line or host gathers in one task.
+    host. A line's documents are spread over the cluster by the hash of their text and counted there first, so no line
+    or host gathers in one task.
     """
     lines = F.array_distinct(F.transform(lines_with_words(F.col("text")), line_hash))
-    pages = docs.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.sort_array(lines).alias("lines"))
-    each = pages.select("host", F.get("lines", F.lit(0)).alias("least"), F.get("lines", F.lit(1)).alias("second"),
-                        F.explode_outer("lines").alias("line")).where("line IS NOT NULL")
-    told_apart = F.when(F.col("line") == F.col("least"), F.col("second")).otherwise(F.col("least"))
-    counts = (each.select("host", "line", told_apart.alias("other")).groupBy("host", "line", "other").agg(F.lit(1).alias("one"))
+    each = docs.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"), F.xxhash64("text").alias("page"),
+                       F.explode(lines).alias("line"))
+    counts = (each.groupBy("host", "line", "page").agg(F.lit(1).alias("one"))
               .groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents))
     hosts = docs.groupBy(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("of")).agg(F.count("*").alias("total"))
     return (counts.join(hosts, F.col("host") == F.col("of"))
