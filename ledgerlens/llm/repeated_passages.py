@@ -1,14 +1,16 @@
 """Passages that stand in more than one place of a corpus.
 
-Texts are cut into lines, and these at the ends of sentences. The digests of all pieces are grouped over the corpus; the
-earliest occurrence of each piece stays, by document id and then by position. Runs of later occurrences are passages to
-remove if they have ``MIN_WORDS`` words together, so that single common phrases stay. Their offsets in the original text
-are kept.
+Texts are cut into lines, and these at the ends of sentences. A piece of few words says little by itself and is taken
+together with its neighbours, once with those after it and once with those before it. The digests of all pieces are
+grouped over the corpus; the earliest occurrence of each piece stays, by document id and then by position. Runs of later
+occurrences are passages to remove if they have ``MIN_WORDS`` words together, so that single common phrases stay. Their
+offsets in the original text are kept.
 """
 
 from __future__ import annotations
 
 import re
+from collections import deque
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -20,10 +22,44 @@ from pyspark.sql import types as T
 from .corpus import corpus_table, slices
 
 MIN_WORDS = 25
-#: Shorter pieces don't count; a run goes on across them.
+#: Pieces with fewer words are joined to their neighbours. A run goes on across fewer words than that.
 PIECE_WORDS = 3
-PIECE = re.compile(r"[^.!?\n]+[.!?\n]*")
-PIECES = "digest binary, doc_id long, number int, start int, end int, words int, again boolean"
+#: Rows that a task gathers before it passes them on.
+BATCH = 1 << 16
+STOPS = ".!?\u3002\uff01\uff1f\uff61\n"
+PIECE = re.compile(f"[^{STOPS}]+[{STOPS}]*")
+#: Scripts without spaces between words: Chinese and Japanese count two characters as a word, Thai, Lao, Burmese and Khmer
+#: four. The latter have no full stop; there, a space ends a sentence.
+PAIRS = "\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\U00020000-\U0003ffff"
+FOURS = "\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff"
+UNSPACED = re.compile(f"[{PAIRS}{FOURS}]")
+UNSPACED_WORD = re.compile(f"[{PAIRS}]{{1,2}}|[{FOURS}]{{1,4}}|[^\\s{PAIRS}{FOURS}]+")
+SPACED_PIECE = re.compile(f"[^{STOPS}]+?(?:[{STOPS}]+|(?<=[{FOURS}])[ \\t]+|\\Z)")
+PIECES = "digest binary, doc_id long, first int, last int, start int, end int, again boolean"
+
+
+def joined_pieces(text: str) -> Iterator[tuple[str, int, int, int, int]]:
+    """Pieces of ``PIECE_WORDS`` words at least: words, place of the first word and after the last one, start and end."""
+    unspaced = UNSPACED.search(text)
+    recent: deque[tuple[str, int, int]] = deque(maxlen=PIECE_WORDS + 1)
+    last = 0
+    for m in (SPACED_PIECE if unspaced else PIECE).finditer(text):
+        words = m[0].rstrip(STOPS).lower().split()
+        if not words:
+            continue
+        own = last
+        last += len(UNSPACED_WORD.findall(m[0].rstrip(STOPS))) if unspaced else len(words)
+        recent.append((" ".join(words), own, m.start()))
+        joined, found = "", False
+        for piece, first, start in reversed(recent):
+            if found and own - first >= PIECE_WORDS:
+                break
+            joined = f"{piece} {joined}" if joined else piece
+            if last - first >= PIECE_WORDS:
+                yield joined, first, last, start, m.end()
+                found = True
+            if own - first >= PIECE_WORDS:
+                break
 
 
 def pieces(docs: DataFrame) -> DataFrame:
@@ -31,20 +67,24 @@ def pieces(docs: DataFrame) -> DataFrame:
     count. Rows without an id or a text have none."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kinds = [pa.binary(), pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int32(), pa.bool_()]
-        names = ["digest", "doc_id", "number", "start", "end", "words", "again"]
+        names = ["digest", "doc_id", "first", "last", "start", "end", "again"]
+
+        def rows(out: list[list]) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)], names)
+
         for batch in slices(batches):
             out: list[list] = [[] for _ in kinds]
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist()):
-                seen, number = set(), 0
-                for m in PIECE.finditer(text):
-                    words = m[0].rstrip(".!?\n").lower().split()
-                    if len(words) >= PIECE_WORDS:
-                        digest = xxhash.xxh3_128_digest(" ".join(words).encode("utf-8", "surrogatepass"))
-                        for column, value in zip(out, (digest, doc_id, number, m.start(), m.end(), len(words), digest in seen)):
-                            column.append(value)
-                        seen.add(digest)
-                        number += 1
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(out, kinds)], names)
+                seen: dict[bytes, int] = {}
+                for words, first, last, start, end in joined_pieces(text):
+                    digest = xxhash.xxh3_128_digest(words.encode("utf-8", "surrogatepass"))
+                    again = seen.setdefault(digest, last) <= first
+                    for column, value in zip(out, (digest, doc_id, first, last, start, end, again)):
+                        column.append(value)
+                    if len(out[0]) >= BATCH:
+                        yield rows(out)
+                        out = [[] for _ in kinds]
+            yield rows(out)
 
     own = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).dropna()
     return own.mapInArrow(run, PIECES)
@@ -54,11 +94,14 @@ def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages to remove: ``doc_id``, ``start``, ``end`` (characters, end exclusive), ``n_words`` and ``kept_in``, the
     earliest document that holds a part of it. Rows that share an id count as one document."""
     every = pieces(docs)
-    first = every.groupBy("digest").agg(F.min("doc_id").alias("kept_in"), F.count("*").alias("times")).where("times > 1")
-    later = every.join(first, "digest").where("doc_id > kept_in OR again").dropDuplicates(["doc_id", "number", "digest"])
-    inside = Window.partitionBy("doc_id").orderBy("number", "start")
-    runs = (later.withColumn("new", (F.col("number") - F.lag("number", 1, -2).over(inside) > 1).cast("int"))
-            .withColumn("run", F.sum("new").over(inside.rowsBetween(Window.unboundedPreceding, 0))))
+    earliest = every.groupBy("digest").agg(F.min("doc_id").alias("kept_in"), F.count("*").alias("times")).where("times > 1")
+    later = every.join(earliest, "digest").where("doc_id > kept_in OR again").dropDuplicates(["doc_id", "first", "digest"])
+    inside = Window.partitionBy("doc_id").orderBy("first", "last", "start")
+    before = F.max("last").over(inside.rowsBetween(Window.unboundedPreceding, -1))
+    runs = (later.withColumn("before", F.coalesce(before, F.lit(0)))
+            .withColumn("new", (F.col("first") - F.col("before") >= PIECE_WORDS).cast("int"))
+            .withColumn("run", F.sum("new").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
+            .withColumn("words", F.greatest(F.lit(0), F.col("last") - F.greatest("first", "before"))))
     return (runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
                                               F.sum("words").alias("n_words"), F.min("kept_in").alias("kept_in"))
             .where(F.col("n_words") >= min_words).drop("run"))
