@@ -31,6 +31,9 @@ PARTS = 3
 CELL = 2048
 #: What a probe of the index costs, in compared pairs.
 PROBE_COST = 4.0
+DOC_ID = "cast(doc_id as long)"
+#: Orders rows by document id, those without one last, and then by their own number.
+ROW = "struct(doc_id is null as missing, cast(doc_id as long) as id, near_duplicates_row as row)"
 
 
 def simhash(text: str | None, shingle: int = SHINGLE) -> int:
@@ -61,14 +64,16 @@ def bit_counts(hashes: np.ndarray) -> np.ndarray:
     return sums.view(np.uint8).sum(axis=0, dtype=np.int64)
 
 
-def fingerprints(docs: DataFrame, shingle: int = SHINGLE) -> DataFrame:
-    """``doc_id`` and ``bits`` (the fingerprint as a long) for every row; a NULL text counts as empty."""
+def fingerprints(docs: DataFrame, shingle: int = SHINGLE, key: str = DOC_ID) -> DataFrame:
+    """``doc_id`` (the expression ``key``) and ``bits`` (the fingerprint as a long) for every row; a NULL text counts as
+    empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             values = np.array([simhash(t, shingle) for t in batch["text"].to_pylist()], np.uint64).view(np.int64)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(values)], ["doc_id", "bits"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(run, "doc_id long, bits long")
+    own = docs.select(F.expr(key).alias("doc_id"), F.col("text").cast("string"))
+    return own.mapInArrow(run, f"doc_id {own.schema['doc_id'].dataType.simpleString()}, bits long")
 
 
 def bit_parts(distinct: DataFrame, parts: int = PARTS) -> list[int]:
@@ -220,14 +225,16 @@ def components(edges: DataFrame) -> DataFrame:
         pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
 
 
-def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, parts: int = PARTS) -> DataFrame:
-    """``doc_id``, ``bits`` and ``component_id``, the smallest ``doc_id`` reachable, for every row of ``docs``.
+def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, max_bits: int = MAX_BITS, parts: int = PARTS,
+                    key: str = DOC_ID) -> DataFrame:
+    """``doc_id``, ``bits`` and ``component_id``, the smallest ``doc_id`` reachable, for every row of ``docs``. Another
+    ``key`` can take the place of the document id.
 
     Texts without words share the fingerprint 0 and are linked like any other. Rows with a NULL ``doc_id`` take part and
     keep a NULL id; a group of only such rows has a NULL component. Repeated rows get repeated results.
     """
     spark = docs.sparkSession
-    own = written(spark, fingerprints(docs, shingle), "fingerprints")
+    own = written(spark, fingerprints(docs, shingle, key), "fingerprints")
     distinct = written(spark, own.groupBy("bits").agg(F.min("doc_id").alias("first")), "distinct-fingerprints")
     groups = components(links(distinct.select("bits"), max_bits, parts))
     reach = distinct.join(groups, F.col("bits") == F.col("node"), "left").select("bits", "first", F.coalesce("component", "bits").alias("component"))
@@ -246,11 +253,12 @@ def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def keep_one(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """One document of each group, the one with the smallest id; of repeated rows with that id, one stays.
+    """One row of each group, the one with the smallest id; of several rows with that id, one stays.
 
-    Rows without an id cannot be told apart and stay.
+    Rows are told apart by a number of their own, so ids may repeat or be NULL. They are stored with it, because a
+    second run over ``docs`` could number them differently.
     """
-    found = near_duplicates(docs)
-    extra = found.where("doc_id <> component_id").select("doc_id").distinct()
-    kept = docs.join(written(spark, extra, "near-duplicates"), "doc_id", "left_anti")
+    rows = written(spark, docs.withColumn("near_duplicates_row", F.monotonically_increasing_id()), "numbered-rows")
+    extra = near_duplicates(rows, key=ROW).where("doc_id <> component_id").select(F.col("doc_id.row").alias("near_duplicates_row"))
+    kept = rows.join(written(spark, extra, "near-duplicates"), "near_duplicates_row", "left_anti")
     return kept.select(*[F.col(f"`{c}`") for c in docs.columns])
