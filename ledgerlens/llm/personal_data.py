@@ -76,6 +76,19 @@ def emails(text: str) -> Iterator[tuple[int, int]]:
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """International bank accounts. Upper-case words or numbers may follow one, so every end at a word boundary is tried,
+    the longest first, and the next account may start within what was tried."""
+    end = 0
+    for m in re.finditer(r"\b[A-Z]{2}[0-9]{2}(?=((?: ?[A-Z0-9]){11,30})\b)", text):
+        start, stop = m.start(), m.end(1)
+        while start >= end and stop > m.end():
+            if mod97(text[start:stop]):
+                end = stop
+                yield start, stop
+            stop = text.rfind(" ", m.end(), stop)
+
+
 @dataclass(frozen=True)
 class Detector:
     kind: str
@@ -94,7 +107,7 @@ DETECTORS = (
 )
 #: Spans of these are reported where none of the above is.
 FURTHER = (
-    Detector("iban", matches(r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}\b"), mod97, 0.7, r"iban|account|bank|konto|cuenta"),
+    Detector("iban", accounts, lambda text: True, 0.7, r"iban|account|bank|konto|cuenta"),
     Detector("national_phone", matches(r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])"), is_phone, 0.3,
              r"phone|call|tel|mobile|fax"),
 )
