@@ -18,8 +18,9 @@ import pyarrow.compute
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from .corpus import corpus_table, share, text_slices
+from .corpus import corpus_table, share, slices, text_slices
 
 #: Contractions, words, numbers, other signs, and white space, the last of which goes to the word after it.
 PRE_TOKENS = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
@@ -28,8 +29,10 @@ VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 NONE = np.int32(2**31 - 1)
 #: Longer pre-tokens are merged one at a time, with a heap.
 WIDEST = 256
+#: Bytes of text that are encoded at once, and of pre-tokens that are merged side by side.
+SLICE, CELLS = 1 << 20, 1 << 18
 #: Pre-tokens that a task remembers.
-CACHE = 200_000
+CACHE = 100_000
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
@@ -157,8 +160,8 @@ class Vocabulary:
             if 1 << size > WIDEST:
                 found += [(np.array([i]), self.merge_long(pieces[i])[None]) for i in own]
                 continue
-            for at in range(0, len(own), 1 << 15):
-                rows = np.array(own[at:at + (1 << 15)])
+            for at in range(0, len(own), CELLS >> size):
+                rows = np.array(own[at:at + (CELLS >> size)])
                 found += [(rows[done], ids) for done, ids in self.merge_rows([pieces[i] for i in rows], 1 << size)]
         counts = np.zeros(len(pieces), np.int64)
         for rows, ids in found:
@@ -216,7 +219,7 @@ def encode(text: Column, vocabulary: Vocabulary) -> Column:
         encoder = Encoder(shared())
         for array in arrays:
             parts = []
-            for part in text_slices(array):
+            for part in text_slices(array, SLICE):
                 flat, counts = encoder.encode(part.to_pylist())
                 parts.append(pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(flat)))
             yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
@@ -264,6 +267,19 @@ def encoded_documents(spark: SparkSession, data_dir: str, path: str | None = Non
 
 
 def add_tokens(spark: SparkSession, docs: DataFrame, path: str | None = None) -> DataFrame:
-    """``docs`` with ``token_ids`` and ``n_tokens``; columns of these names are replaced."""
-    vocabulary = Vocabulary(read_ranks(spark, vocabulary_path(path)))
-    return docs.withColumn("token_ids", encode(F.col("text"), vocabulary)).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """``docs`` with ``token_ids`` and ``n_tokens``; columns of these names are replaced.
+
+    Rows leave a task slice by slice, so that it never holds the ids of many texts.
+    """
+    own = docs.select(*[F.col(f"`{c}`") for c in docs.columns if c.lower() not in ("token_ids", "n_tokens")])
+    names, shared = own.columns, share(Vocabulary(read_ranks(spark, vocabulary_path(path))))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = Encoder(shared())
+        for batch in slices(batches, size=SLICE):
+            flat, counts = encoder.encode(batch["text"].to_pylist())
+            ids = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)), pa.array(flat))
+            yield pa.RecordBatch.from_arrays([*batch.columns, ids, pa.array(counts)], [*names, "token_ids", "n_tokens"])
+
+    kind = T.StructType([*own.schema.fields, T.StructField("token_ids", T.ArrayType(T.IntegerType())), T.StructField("n_tokens", T.LongType())])
+    return own.mapInArrow(run, kind)

@@ -20,6 +20,14 @@ def corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until it differs from all columns of ``docs``, for a column that comes and goes."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def share[Value](value: Value) -> Callable[[], Value]:
     """Broadcast an object together with its class, so executors need no copy of this package. The returned function
     gives it to a task, which calls it once."""
@@ -43,12 +51,12 @@ def cuts(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
         yield start, len(texts) - start
 
 
-def text_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    for start, n in cuts(texts):
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    for start, n in cuts(texts, size):
         yield texts.slice(start, n)
 
 
-def slices(batches: Iterator[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], text: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start, n in cuts(batch[text]):
+        for start, n in cuts(batch[text], size):
             yield batch.slice(start, n)
