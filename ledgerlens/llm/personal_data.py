@@ -2,8 +2,8 @@
 
 Every detector has a pattern, a check and a score for what passes it. Words that belong to the kind (such as "call" for
 a telephone number) within ``CONTEXT_CHARS`` before a span raise its score. A span counts from ``THRESHOLD``. E-mail
-addresses, IP addresses, card numbers and international telephone numbers reach it by themselves; national telephone
-numbers, whose form is common among other numbers, need such a word.
+addresses, IP addresses, card numbers and international telephone numbers reach it by themselves. National telephone
+numbers and secrets, whose forms are common among other numbers and identifiers, need such a word.
 """
 
 from __future__ import annotations
@@ -55,6 +55,11 @@ def is_phone(text: str) -> bool:
     return 10 <= len(digits(text)) <= 15
 
 
+def is_random(text: str) -> bool:
+    """Letters and digits mixed, with few repeats: passwords and tokens rather than words, numbers or rulers."""
+    return len(set(text)) >= 6 and any(map(str.isdigit, text)) and any(map(str.isalpha, text))
+
+
 def matches(pattern: str) -> Callable[[str], Iterator[tuple[int, int]]]:
     find = re.compile(pattern).finditer
     return lambda text: (m.span() for m in find(text))
@@ -108,8 +113,11 @@ DETECTORS = (
 #: Spans of these are reported where none of the above is.
 FURTHER = (
     Detector("iban", accounts, lambda text: True, 0.7, r"iban|account|bank|konto|cuenta"),
-    Detector("national_phone", matches(r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9.-])"), is_phone, 0.3,
+    Detector("national_phone", matches(r"(?<![0-9+.-])\(?[0-9]{3}\)?[ .-][0-9]{3}[ .-][0-9]{4}(?![0-9]|[.-][0-9])"), is_phone, 0.3,
              r"phone|call|tel|mobile|fax"),
+    Detector("access_key", matches(r"\b(?:A[KS]IA[A-Z0-9]{16}|gh[opsu]_[A-Za-z0-9]{36}|xox[abp]-[A-Za-z0-9-]{10,})\b"), is_random, 0.7, r"key|token"),
+    Detector("secret", matches(r"(?<![A-Za-z0-9_+/-])[A-Za-z0-9_+/-]{10,}={0,2}"), is_random, 0.3,
+             r"passw(?:or)?d|secret|token|credential|(?:api|access|private|auth)\W?key"),
 )
 CONTEXTS = {d.kind: re.compile(d.context, re.IGNORECASE) for d in DETECTORS + FURTHER}
 
