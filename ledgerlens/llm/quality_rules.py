@@ -7,8 +7,8 @@ Two kinds of rule decide whether a document stays:
 - a rule across documents: a line that stands in a large share of a host's documents is page furniture (menus,
   notices, licence text). Such lines are removed, and a document that consists mostly of them is rejected.
 
-Copies of a page must not turn its own lines into furniture. A line's documents are therefore told apart by a hash of
-their whole text: exact copies agree in it and count once.
+Copies of a page must not turn its own lines into furniture, nor hide the furniture of the other pages. Documents are
+therefore told apart by a hash of their whole text: exact copies agree in it and count once.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import written
-from .corpus import corpus_table
+from .corpus import corpus_table, free_name
 
 BLANKS = r"[ \t\n\x0B\f\r]+"
 WORD = r"[^ \t\n\x0B\f\r]"
@@ -52,7 +52,8 @@ def common_lines(docs: DataFrame, host: str = "source", min_documents: int = LIN
                        F.explode(lines).alias("line"))
     counts = (each.groupBy("host", "line", "page").agg(F.lit(1).alias("one"))
               .groupBy("host", "line").agg(F.count("*").alias("documents")).where(F.col("documents") >= min_documents))
-    hosts = docs.groupBy(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("of")).agg(F.count("*").alias("total"))
+    pages = docs.select(F.coalesce(F.col(host).cast("string"), F.lit("")).alias("of"), F.xxhash64("text").alias("page")).distinct()
+    hosts = pages.groupBy("of").agg(F.count("*").alias("total"))
     return (counts.join(hosts, F.col("host") == F.col("of"))
             .where(F.col("documents") >= max_share * F.col("total"))
             .groupBy("host").agg(F.collect_list("line").alias("common")))
@@ -83,14 +84,15 @@ def words_within(places: Column) -> Column:
     return F.aggregate(new, F.lit(0).cast("long"), lambda total, x: total + x)
 
 
-def judge(docs: DataFrame, common: DataFrame, host: str = "source", min_words: int = MIN_WORDS, min_left: float = MIN_LEFT) -> DataFrame:
-    """Every row of ``docs`` with its measures and verdict in one struct column ``quality``.
+def judge(docs: DataFrame, common: DataFrame, host: str = "source", min_words: int = MIN_WORDS, min_left: float = MIN_LEFT,
+          name: str = "quality") -> DataFrame:
+    """Every row of ``docs`` with its measures and verdict in one struct column ``name``.
 
     Its fields are ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``, ``n_repeat_words``, ``base_failed``,
     ``kept`` and ``text``, the text without furniture lines. A NULL text counts as empty and fails. Repeated rows are
-    judged one by one. A column of ``docs`` named ``quality`` is replaced; other names cannot clash.
+    judged one by one. A column of ``docs`` that is called ``name`` is replaced; other names cannot clash.
     """
-    kept_columns = [c for c in docs.columns if c.lower() != "quality"]
+    kept_columns = [c for c in docs.columns if c.lower() != name]
     text = F.coalesce(F.col("row.text"), F.lit(""))
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in kept_columns]).alias("row"),
                        F.coalesce(F.col(host).cast("string"), F.lit("")).alias("row_host"))
@@ -118,7 +120,7 @@ def judge(docs: DataFrame, common: DataFrame, host: str = "source", min_words: i
     quality = F.struct(
         "n_words", "word_chars", "n_symbols", (F.size("line_ids") - F.size(F.array_distinct("line_ids"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words", failed.alias("base_failed"), (~failed & (left >= min_left * F.length(text))).alias("kept"), cleaned.alias("text"))
-    return measured.select("row", quality.alias("quality")).select("row.*", "quality")
+    return measured.select("row", quality.alias(name)).select("row.*", name)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,8 +133,9 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def keep_good(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The documents that pass, without their furniture lines, in the columns of ``docs``; ``n_chars`` follows."""
-    judged = judge(docs, written(spark, common_lines(docs), "common-lines"))
+    quality, row = free_name(docs, "quality"), free_name(docs, "quality_row")
+    judged = judge(docs, written(spark, common_lines(docs), "common-lines"), name=quality)
     # Reading a row number in the filter keeps the optimiser from copying the measures into it, once for each use.
-    judged = judged.withColumn("quality_row", F.monotonically_increasing_id()).where("quality.kept AND quality_row >= 0")
-    changed = {"text": F.col("quality.text"), "n_chars": F.length("quality.text").cast("long")}
+    judged = judged.withColumn(row, F.monotonically_increasing_id()).where(f"{quality}.kept AND {row} >= 0")
+    changed = {"text": F.col(f"{quality}.text"), "n_chars": F.length(f"{quality}.text").cast("long")}
     return judged.select(*[changed[c].alias(c) if c in changed else F.col(f"`{c}`") for c in docs.columns])
