@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 from itertools import combinations
 
@@ -23,13 +23,15 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import written
 from .corpus import corpus_table, share, text_slices
 
 SHINGLE = 5
 SIMILARITY = 0.8
 #: Texts with a shingle similarity of 0.8 differ in 10 of 64 bits on average, and hardly ever in more than this.
 RADIUS = 15
-#: Text of the benchmark items that one broadcast index holds; a larger benchmark is searched index by index.
+#: Text of the benchmark items that one broadcast index holds; a larger benchmark is searched index by index, so that no
+#: task holds two of them.
 INDEX_BYTES = 16 << 20
 LEAK = "struct<item_id:string,start:int,end:int,similarity:double>"
 BREAKS = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -56,13 +58,13 @@ def word_list(text: str | None) -> list[bytes]:
 
 
 def shingles(words: list[bytes]) -> np.ndarray:
-    """Hashes of all runs of ``SHINGLE`` words."""
-    n = len(words) - SHINGLE + 1
-    if n < 1:
+    """Hashes of all runs of ``SHINGLE`` words; fewer words are one run."""
+    if not words:
         return np.zeros(0, np.uint64)
+    n, size = max(1, len(words) - SHINGLE + 1), min(SHINGLE, len(words))
     each = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     mixed = np.zeros(n, np.uint64)
-    for i in range(SHINGLE):
+    for i in range(size):
         mixed = (mixed ^ each[i:i + n]) * MIX
         mixed ^= mixed >> np.uint64(29)
     return mixed
@@ -70,7 +72,8 @@ def shingles(words: list[bytes]) -> np.ndarray:
 
 def weights(words: list[bytes]) -> np.ndarray:
     lengths = np.concatenate([[0], np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))])
-    return lengths[SHINGLE:] - lengths[:-SHINGLE]
+    size = min(SHINGLE, len(words))
+    return lengths[size:] - lengths[:-size]
 
 
 def window_fingerprints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -84,8 +87,9 @@ def window_fingerprints(hashes: np.ndarray, starts: np.ndarray, size: int) -> np
 
 
 class ItemIndex:
-    """Benchmark items by shingle and by fingerprint block. Items of fewer than ``SHINGLE`` words are left out: such
-    phrases stand in any text."""
+    """Benchmark items by shingle and by fingerprint block. An item of fewer than ``SHINGLE`` words is one shingle, which
+    only a text of the same few words has: inside longer texts, such phrases mean nothing. An item without words is held
+    by none."""
 
     def __init__(self, items: list[tuple[str, str]]):
         self.names, self.shingles, prints = [], [], []
@@ -159,7 +163,7 @@ class ItemIndex:
         if not best:
             return []
         places = [m.span() for m in WORDS.finditer(text or "")]
-        return [{"item_id": self.names[i], "start": places[a][0], "end": places[b - 1][1], "similarity": s}
+        return [{"item_id": self.names[i], "start": places[a][0], "end": places[min(b, len(places)) - 1][1], "similarity": s}
                 for i, (s, a, b) in sorted(best.items())]
 
     def windows(self, every: np.ndarray, shared: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -189,41 +193,46 @@ class ItemIndex:
         return both / (window.total() + other.total() - both)
 
 
-def find_leaks(text: Column, items: DataFrame) -> Column:
-    """The benchmark items that a text column holds: an array of item, span in characters, and similarity.
-
-    ``items`` has ``item_id`` and ``text``. Its index is broadcast in parts of bounded size, each of which sees every
-    text. A NULL text holds nothing, and a NULL item is held by none.
-    """
+def item_indexes(items: DataFrame, size: int = INDEX_BYTES) -> Iterator[Callable[[], ItemIndex]]:
+    """Broadcast indexes over ``items`` (``item_id``, ``text``), each over about ``size`` bytes of their text. Items with a
+    NULL are left out."""
     rows = items.select(F.col("item_id").cast("string"), F.col("text").cast("string")).dropna().distinct()
-    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
-    parts = -(-size // INDEX_BYTES) or 1
-
-    def searched(part: int) -> Column:
+    every = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    parts = -(-every // size) or 1
+    for part in range(parts):
         own = rows.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).orderBy("item_id", "text").collect()
-        index = share(ItemIndex([tuple(r) for r in own]))
+        yield share(ItemIndex([tuple(r) for r in own]))
+
+
+def search(text: Column, index: Callable[[], ItemIndex]) -> Column:
+    """The items of one index that a text column holds: an array of item, span in characters, and similarity. A NULL text
+    holds nothing."""
+    @F.arrow_udf(f"array<{LEAK}>")
+    def leaks(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        kind = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("similarity", pa.float64())]))
+        own = index()
+        for texts in arrays:
+            yield pa.array([own.leaks(t) for some in text_slices(texts) for t in some.to_pylist()], kind)
 
-        @F.arrow_udf(f"array<{LEAK}>")
-        def leaks(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            kind = pa.list_(pa.struct([("item_id", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("similarity", pa.float64())]))
-            own = index()
-            for texts in arrays:
-                yield pa.array([own.leaks(t) for some in text_slices(texts) for t in some.to_pylist()], kind)
+    return leaks(text.cast("string"))
 
-        return leaks(text.cast("string"))
 
-    return reduce(lambda a, b: F.concat(a, b), map(searched, range(parts)))
+def find_leaks(docs: DataFrame, items: DataFrame, size: int = INDEX_BYTES) -> DataFrame:
+    """``doc_id``, ``item_id``, ``start``, ``end`` and ``similarity`` for every document of ``docs`` and item that it holds."""
+    found = [docs.select("doc_id", F.inline(search(F.col("text"), index))) for index in item_indexes(items, size)]
+    return reduce(DataFrame.unionByName, found)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, with the item, the passage and the similarity."""
-    docs = corpus_table(spark, data_dir, "documents")
-    held = docs.select("doc_id", find_leaks(F.col("text"), corpus_table(spark, data_dir, "benchmark")).alias("leaks"))
-    return held.select("doc_id", F.inline_outer("leaks")).where("item_id IS NOT NULL").select(
-        "doc_id", F.col("item_id").cast("long"), "start", "end", "similarity")
+    found = find_leaks(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+    return found.withColumn("item_id", F.col("item_id").cast("long"))
 
 
-def drop_leaking(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents that hold no benchmark item."""
-    held = docs.withColumn("benchmark_leaks", find_leaks(F.col("text"), items))
-    return held.where(F.size("benchmark_leaks") == 0).select(*[F.col(f"`{c}`") for c in docs.columns])
+def drop_leaking(docs: DataFrame, items: DataFrame, size: int = INDEX_BYTES) -> DataFrame:
+    """The documents that hold no benchmark item. What one index leaves is written before the next one searches it."""
+    clean = None
+    for index in item_indexes(items, size):
+        docs = docs if clean is None else written(docs.sparkSession, clean, "searched-documents")
+        clean = docs.where(F.size(search(F.col("text"), index)) == 0)
+    return clean
