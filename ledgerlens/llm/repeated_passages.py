@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .corpus import corpus_table, slices
+from ..session import written
+from .corpus import corpus_table, free_name, slices
 
 MIN_WORDS = 25
 #: Pieces with fewer words are joined to their neighbours. A run goes on across fewer words than that.
 PIECE_WORDS = 3
+#: A piece with at least this share of all repeated ones, one in so many, is spread over several tasks.
+FREQUENT = 1000
 #: Rows that a task gathers before it passes them on.
 BATCH = 1 << 16
 STOPS = ".!?\u3002\uff01\uff1f\uff61\n"
@@ -90,21 +93,41 @@ def pieces(docs: DataFrame) -> DataFrame:
     return own.mapInArrow(run, PIECES)
 
 
+def first_places(every: DataFrame) -> DataFrame:
+    """``digest``, ``kept_in`` (the earliest document) and ``salts`` for each piece that occurs more than once.
+
+    Pieces that make up a ``FREQUENT``-th of all or more, which are at most so many, have several ``salts``: their
+    occurrences are spread over so many tasks.
+    """
+    spark = every.sparkSession
+    counted = every.groupBy("digest").agg(F.min("doc_id").alias("kept_in"), F.count("*").alias("times")).where("times > 1")
+    counted = written(spark, counted, "repeated-pieces")
+    total = counted.agg(F.sum("times")).first()[0] or 0
+    return counted.select("digest", "kept_in", F.ceil(F.col("times") * F.lit(FREQUENT / max(1, total))).cast("int").alias("salts"))
+
+
 def repeated_passages(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     """Passages to remove: ``doc_id``, ``start``, ``end`` (characters, end exclusive), ``n_words`` and ``kept_in``, the
-    earliest document that holds a part of it. Rows that share an id count as one document."""
-    every = pieces(docs)
-    earliest = every.groupBy("digest").agg(F.min("doc_id").alias("kept_in"), F.count("*").alias("times")).where("times > 1")
-    later = every.join(earliest, "digest").where("doc_id > kept_in OR again").dropDuplicates(["doc_id", "first", "digest"])
+    earliest document that holds a part of it. Rows that share an id count as one document.
+
+    A run of repeated pieces may have single words of its own in between. They count for nothing and stay, so such a run
+    is several passages.
+    """
+    every, places = pieces(docs), first_places(pieces(docs))
+    frequent = F.broadcast(places.where("salts > 1").select("digest", "salts"))
+    salted = every.join(frequent, "digest", "left").withColumn("salt", F.when(F.col("salts") > 1, F.pmod(F.xxhash64("doc_id", "first"), "salts")).otherwise(0))
+    every_salt = places.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.col("salts").cast("long") - 1))).drop("salts")
+    later = salted.drop("salts").join(every_salt, ["digest", "salt"]).where("doc_id > kept_in OR again").dropDuplicates(["doc_id", "first", "digest"])
     inside = Window.partitionBy("doc_id").orderBy("first", "last", "start")
-    before = F.max("last").over(inside.rowsBetween(Window.unboundedPreceding, -1))
-    runs = (later.withColumn("before", F.coalesce(before, F.lit(0)))
-            .withColumn("new", (F.col("first") - F.col("before") >= PIECE_WORDS).cast("int"))
-            .withColumn("run", F.sum("new").over(inside.rowsBetween(Window.unboundedPreceding, 0)))
-            .withColumn("words", F.greatest(F.lit(0), F.col("last") - F.greatest("first", "before"))))
-    return (runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"),
-                                              F.sum("words").alias("n_words"), F.min("kept_in").alias("kept_in"))
-            .where(F.col("n_words") >= min_words).drop("run"))
+    before, so_far = F.max("last").over(inside.rowsBetween(Window.unboundedPreceding, -1)), inside.rowsBetween(Window.unboundedPreceding, 0)
+    gap = F.col("first") - F.col("before")
+    parts = (later.withColumn("before", F.coalesce(before, F.lit(0)))
+             .withColumn("run", F.sum((gap >= PIECE_WORDS).cast("int")).over(so_far)).withColumn("part", F.sum((gap > 0).cast("int")).over(so_far))
+             .withColumn("words", F.greatest(F.lit(0), F.col("last") - F.greatest("first", "before"))))
+    passages = parts.groupBy("doc_id", "run", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"),
+                                                          F.min("kept_in").alias("kept_in"))
+    of_run = F.sum("n_words").over(Window.partitionBy("doc_id", "run"))
+    return passages.withColumn("of_run", of_run).where(F.col("of_run") >= min_words).drop("run", "part", "of_run")
 
 
 @F.arrow_udf(T.StringType())
@@ -122,9 +145,10 @@ def cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """``docs`` with the passages cut out of ``text``. A document's spans are as few as its text is long."""
-    spans = passages.groupBy(F.col("doc_id").alias("passages_of")).agg(F.collect_list(F.struct("start", "end")).alias("passage_spans"))
-    joined = docs.join(spans, F.col("doc_id") == F.col("passages_of"), "left")
-    cleaned = cut_spans(F.col("text").cast("string"), F.col("passage_spans"))
+    of, own = free_name(docs, "passages_of"), free_name(docs, "passage_spans")
+    spans = passages.groupBy(F.col("doc_id").alias(of)).agg(F.collect_list(F.struct("start", "end")).alias(own))
+    joined = docs.join(spans, F.col("doc_id") == F.col(of), "left")
+    cleaned = cut_spans(F.col("text").cast("string"), F.col(own))
     return joined.select(*[cleaned.alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns])
 
 
