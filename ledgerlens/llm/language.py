@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .corpus import corpus_table, share, text_slices
@@ -113,14 +113,19 @@ class Network:
 
 def train(docs: DataFrame, sample: int = SAMPLE) -> Network:
     """A network for all values of ``lang`` in ``docs``, fitted on a bounded sample of each."""
-    known = docs.select("doc_id", F.col("text").cast("string"), F.col("lang").cast("string")).where("text IS NOT NULL AND lang IS NOT NULL")
+    known = docs.select(F.xxhash64("doc_id", "text").alias("draw"), F.col("text").cast("string"), F.col("lang").cast("string")).where(
+        "text IS NOT NULL AND lang IS NOT NULL")
     counts = known.groupBy("lang").count()
-    chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) * F.col("count") < sample * (1 << 20)
+    # About twice as many are drawn by hash, copies count once, and those with the lowest hashes stay.
+    chance = (F.col("draw").cast("double") / 2.0 ** 64 + 0.5) * F.col("count") < 2 * sample
     spread = F.array_distinct(F.transform(F.sequence(F.lit(0), F.lit(SAMPLE_WINDOWS - 1)),
                                           lambda i: (i * F.length("text") / SAMPLE_WINDOWS).cast("int") + 1))
-    rows = (known.join(F.broadcast(counts), "lang").where(chance)
-            .select("lang", F.explode(F.transform(spread, lambda i: F.substr("text", i, F.lit(WINDOW)))).alias("part"))
-            .orderBy("lang", "part").collect())
+    parts = F.transform(spread, lambda i: F.substr("text", i, F.lit(WINDOW)))
+    drawn = known.join(F.broadcast(counts), "lang").where(chance).select("lang", "draw", parts.alias("parts")).groupBy("lang", "draw").agg(
+        F.min("parts").alias("parts"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
+    rows = (drawn.withColumn("place", place).where(F.col("place") <= sample)
+            .select("lang", F.explode("parts").alias("part")).orderBy("lang", "part").collect())
     rows = [(r.lang, r.part) for r in rows if has_letter(r.part)]
     network = Network(sorted({lang for lang, _ in rows}))
     if rows:
