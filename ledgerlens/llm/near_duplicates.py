@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import reusable, written
-from .corpus import corpus_table, slices
+from .corpus import corpus_table, free_name, slices
 
 SHINGLE = 3
 MAX_BITS = 3
@@ -32,8 +32,6 @@ CELL = 2048
 #: What a probe of the index costs, in compared pairs.
 PROBE_COST = 4.0
 DOC_ID = "cast(doc_id as long)"
-#: Orders rows by document id, those without one last, and then by their own number.
-ROW = "struct(doc_id is null as missing, cast(doc_id as long) as id, near_duplicates_row as row)"
 
 
 def simhash(text: str | None, shingle: int = SHINGLE) -> int:
@@ -258,7 +256,9 @@ def keep_one(spark: SparkSession, docs: DataFrame) -> DataFrame:
     Rows are told apart by a number of their own, so ids may repeat or be NULL. They are stored with it, because a
     second run over ``docs`` could number them differently.
     """
-    rows = written(spark, docs.withColumn("near_duplicates_row", F.monotonically_increasing_id()), "numbered-rows")
-    extra = near_duplicates(rows, key=ROW).where("doc_id <> component_id").select(F.col("doc_id.row").alias("near_duplicates_row"))
-    kept = rows.join(written(spark, extra, "near-duplicates"), "near_duplicates_row", "left_anti")
+    number = free_name(docs, "row_number")
+    rows = written(spark, docs.withColumn(number, F.monotonically_increasing_id()), "numbered-rows")
+    key = f"struct(doc_id is null as missing, cast(doc_id as long) as id, {number} as row)"  # rows without an id come last
+    extra = near_duplicates(rows, key=key).where("doc_id <> component_id").select(F.col("doc_id.row").alias(number))
+    kept = rows.join(written(spark, extra, "near-duplicates"), number, "left_anti")
     return kept.select(*[F.col(f"`{c}`") for c in docs.columns])

@@ -38,8 +38,10 @@ def test_near_duplicates(spark, docs):
 
 def test_decontamination(spark, docs):
     items = spark.createDataFrame([(1, None), (None, "a b c d e f"), (2, "too short"), (3, "word " * 9)], "item_id long, text string")
-    held = docs.select("doc_id", decontamination.find_leaks(F.col("text"), items).alias("held")).collect()
-    assert {r.doc_id for r in held if r.held} == ({5} if held else set())
+    held = decontamination.find_leaks(docs, items).collect()
+    assert {r.doc_id for r in held} == ({5} if docs.count() else set())
+    short = docs.limit(1).withColumn("text", F.lit("Too short!"))
+    assert [r.item_id for r in decontamination.find_leaks(short, items).collect()] == ["2"] * short.count()
     assert decontamination.drop_leaking(docs, items).columns == docs.columns
     assert decontamination.drop_leaking(docs, items.limit(0)).count() == docs.count()
 
@@ -85,3 +87,17 @@ def test_tokens(spark, docs):
     tokenizer, frequent = token_counts.read_tokenizer(), token_counts.frequent_pieces(docs)
     counted = docs.select(token_counts.count_tokens(F.col("text"), tokenizer, frequent).alias("n"))
     assert counted.count() == n == counted.where("n >= 0").count()
+
+
+def test_columns_of_the_caller_stay(spark):
+    """Names that the operators use inside, with the caller's own values."""
+    names = ["quality", "quality_row", "row_number", "near_duplicates_row", "benchmark_leaks", "passages_of", "passage_spans", "counts", "ids"]
+    docs = odd_documents(spark).drop(*names).selectExpr("*", *[f"concat('{n} of ', doc_id) as {n}" for n in names])
+    items = spark.createDataFrame([(3, "word " * 9)], "item_id long, text string")
+    steps = [lambda d: quality_rules.keep_good(spark, d), lambda d: near_duplicates.keep_one(spark, d), lambda d: decontamination.drop_leaking(d, items),
+             lambda d: personal_data.mask_documents(spark, d), lambda d: repeated_passages.remove_passages(d, repeated_passages.repeated_passages(d))]
+    if "TOKENIZER_DIR" in os.environ:
+        steps.append(lambda d: byte_bpe.add_tokens(spark, d))
+    for step in steps:
+        rows = step(docs).collect()
+        assert rows and all(r[n] == (None if r.doc_id is None else f"{n} of {r.doc_id}") for r in rows for n in names)
