@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from .relational import join_null_safe
 
 _ONE = "_one_group"
+# Accuracy of the quantile sketch: its ranks are off by one in so many at most. Groups of up to so many values need none.
+SKETCH, WHOLE_GROUP = 10_000, 50_000
 
 
 def _keys(by: Sequence[str]) -> list[str]:
@@ -70,6 +72,31 @@ def midranks(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
     return lad.select(*by, value, "cnt", (F.col("below") + (F.col("cnt") + 1) / 2.0).alias("rank"), "n")
 
 
+def near_wanted_ranks(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
+    """Values per group in order, those far from any wanted rank only as counts.
+
+    A first pass estimates each quantile by a sketch, whose error in ranks is bounded, and so gives a narrow range that
+    must hold the wanted values. A second pass keeps the distinct values in these ranges, and counts the rows between
+    them. Only this short table is ordered. Groups of up to ``WHOLE_GROUP`` values are kept as they are.
+
+    Returns ``by + [value, cnt, below, n]`` like ``value_ladder``, with NULL for the values that were only counted.
+    """
+    keys = _keys(by)
+    base = _with_key(df, by).where(F.col(value).isNotNull())
+    margin = 4.0 / SKETCH
+    edges = sorted({min(1.0, max(0.0, p + side)) for p in probs for side in (-margin, margin)})
+    stats = base.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(value, edges, SKETCH).alias("_edges"))
+    ranges = F.array(*[F.struct(*[F.get("_edges", F.lit(edges.index(min(1.0, max(0.0, p + side))))).alias(name)
+                                  for name, side in (("low", -margin), ("high", margin))]) for p in probs])
+    near = (F.col("n") <= WHOLE_GROUP) | F.exists("_ranges", lambda r: F.col(value).between(r["low"], r["high"]))
+    part = F.when(F.col("n") > WHOLE_GROUP, F.size(F.filter("_edges", lambda e: e < F.col(value)))).otherwise(0)
+    counts = join_null_safe(base.select(*keys, value), stats.withColumn("_ranges", ranges), keys, "inner").groupBy(
+        *keys, "n", part.alias("_part"), F.when(near, F.col(value)).alias(value)).agg(F.count(F.lit(1)).alias("cnt"))
+    before = Window.partitionBy(*keys).orderBy("_part", F.col(value).asc_nulls_first()).rowsBetween(Window.unboundedPreceding, -1)
+    out = counts.select(*keys, value, "cnt", F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("below"), "n")
+    return out if by else out.drop(_ONE)
+
+
 def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """Exact quantiles with linear interpolation between order statistics.
 
@@ -77,17 +104,18 @@ def exact_quantiles(df: DataFrame, by: Sequence[str], value: str, probs: Sequenc
     the usual definition x[floor(h)] + frac(h) * (x[floor(h)+1] - x[floor(h)])
     with h = p * (n - 1).
     """
-    lad = value_ladder(df, by, value)
+    lad = near_wanted_ranks(df, by, value, probs)
     h = F.col("p") * (F.col("n") - 1)
-    lo, hi = F.floor(h), F.ceil(h)
     top = F.col("below") + F.col("cnt")
     x = lad.withColumn("p", F.explode(F.array(*[F.lit(float(p)) for p in probs])))
-    x = x.withColumn("_lo", lo).withColumn("_hi", hi)
-    agg = x.groupBy(*by, "p").agg(
-        F.max(F.when((F.col("below") <= F.col("_lo")) & (F.col("_lo") < top), F.col(value))).alias("_vlo"),
-        F.max(F.when((F.col("below") <= F.col("_hi")) & (F.col("_hi") < top), F.col(value))).alias("_vhi"),
-        F.first("n").alias("n"),
-    )
+    x = x.withColumn("_lo", F.floor(h)).withColumn("_hi", F.ceil(h))
+
+    def at(rank: str) -> Column:
+        holds = (F.col("below") <= F.col(rank)) & (F.col(rank) < top)
+        missed = F.raise_error(F.lit(f"a wanted rank of {value} lies outside its estimated range"))
+        return F.max(F.when(holds, F.coalesce(F.col(value), missed.cast(df.schema[value].dataType))))
+
+    agg = x.groupBy(*by, "p").agg(at("_lo").alias("_vlo"), at("_hi").alias("_vhi"), F.first("n").alias("n"))
     frac = F.col("p") * (F.col("n") - 1) - F.floor(F.col("p") * (F.col("n") - 1))
     return agg.select(
         *by, "p", (F.col("_vlo") + frac * (F.col("_vhi") - F.col("_vlo"))).alias("quantile"), "n"

@@ -213,3 +213,45 @@ def test_arima_continues_a_regular_series(spark):
     found = {(r.zone, r.h): r.predicted for r in arima_forecast(series, "zone", "h", "mw", 100).collect()}
     assert found == pytest.approx({("long", h): h * 0.5 + h % 24 * 10.0 for h in range(6000, 6100)} | {
         ("short", h): h % 24 * 10.0 for h in range(30, 130)}, abs=1e-3)
+
+
+def test_quantiles_by_narrow_ranges(spark, monkeypatch):
+    """Against sorted lists, with ties, NULLs, a constant group and one that holds most rows."""
+    import random
+
+    from ledgerlens.operators import ordered
+
+    monkeypatch.setattr(ordered, "WHOLE_GROUP", 500)
+    rng = random.Random(7)
+    groups = {"large": [rng.gauss(0, 9) for _ in range(40_000)], "ties": [float(rng.randrange(5)) for _ in range(9_000)], "one": [2.5],
+              "constant": [7.0] * 3_000, None: [rng.random() ** 9 for _ in range(2_000)], "few": [3.0, 1.0]}
+    rows = [(g, v) for g, own in groups.items() for v in [*own, None]] + [("none", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(7)
+    probs = [0.0, 0.001, 0.25, 0.5, 0.95, 1.0]
+    found = {(r.g, r.p): (r["quantile"], r.n) for r in ordered.exact_quantiles(df, ["g"], "v", probs).collect()}
+    assert len(found) == len(groups) * len(probs)
+    for g, own in groups.items():
+        own = sorted(own)
+        for p in probs:
+            h = p * (len(own) - 1)
+            low = own[math.floor(h)]
+            assert found[g, p] == (pytest.approx(low + (h - math.floor(h)) * (own[math.ceil(h)] - low)), len(own))
+    ladder = ordered.near_wanted_ranks(df, ["g"], "v", [0.5]).groupBy("g").count().collect()
+    assert {r.g: r["count"] for r in ladder}["large"] < 200
+
+
+def test_correlation_of_groups_with_missing_values(spark):
+    import numpy as np
+
+    rng = np.random.default_rng(8)
+    x = rng.normal(1e6, 1, (3000, 4)) + rng.normal(0, 2, (3000, 1))
+    x[rng.random(x.shape) < 0.2] = np.nan
+    x[:, 3] = 0.1
+    keys = rng.choice(["a", "b", ""], 3000)
+    rows = [(k or None, *[None if np.isnan(v) else float(v) for v in own]) for k, own in zip(keys, x)]
+    found = {(r.g, r.col_a, r.col_b): r for r in correlation_pairs(spark.createDataFrame(rows, "g string, p double, q double, r double, s double"), ["g"], list("pqrs")).collect()}
+    assert len(found) == 3 * 6
+    for (g, a, b), row in found.items():
+        own = x[keys == (g or "")][:, ["pqrs".index(a), "pqrs".index(b)]]
+        own = own[~np.isnan(own).any(axis=1)]
+        assert row.n == len(own) and (row.r is None if b == "s" else row.r == pytest.approx(np.corrcoef(own.T)[0, 1], abs=1e-7))
