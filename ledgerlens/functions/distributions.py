@@ -129,12 +129,6 @@ def f_sf_value(f: float, d1: float, d2: float) -> float:
     return betainc(d2 / 2.0, d1 / 2.0, d2 / (d2 + d1 * f))
 
 
-def chi2_sf_value(x: float, df: float) -> float:
-    if not (np.isfinite(x) and np.isfinite(df)) or df <= 0:
-        return float("nan")
-    return gammainc_upper(df / 2.0, x / 2.0)
-
-
 def poisson_sf_value(k: int, lam: float) -> float:
     """P(X >= k) for X ~ Poisson(lam)."""
     if k <= 0:
@@ -237,6 +231,30 @@ def poisson_threshold(lam: pd.Series, alpha: pd.Series) -> pd.Series:
     return pd.Series(vals, dtype="int64")
 
 
+def below_value(family: str, a: float, b: float, x: float) -> float:
+    """Chance of a value below ``x``. A count that lies on the edge of a bin belongs to the bin above it."""
+    if x == math.inf or x == -math.inf:
+        return float(x > 0)
+    if family == "normal":
+        return normal_cdf_value((x - a) / b)
+    if family == "uniform":
+        return min(1.0, max(0.0, (x - a) / (b - a)))
+    if family == "exponential":
+        return -math.expm1(-max(0.0, x) / a)
+    k = math.ceil(x - 1e-9)  # counts from 0 to k - 1
+    if k <= 0:
+        return 0.0
+    if family == "poisson":
+        return 1.0 - poisson_sf_value(k, a)
+    return 1.0 if k > b else 1.0 - betainc(k, b - k + 1, a)
+
+
+@F.pandas_udf(DoubleType())
+def family_cdf(family: pd.Series, a: pd.Series, b: pd.Series, x: pd.Series) -> pd.Series:
+    """Chance of a value below ``x`` under a fitted distribution; see ``family_fits``."""
+    return pd.Series([below_value(*row) for row in zip(family, a, b, x)], dtype=float)
+
+
 def nan_to_null(c):
     """Map NaN produced by the UDFs to SQL NULL."""
     return F.when(~F.isnan(c), c)

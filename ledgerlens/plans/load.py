@@ -23,6 +23,8 @@ from ..functions.dates import calendar_features
 from ..functions.numeric import round_half_even
 from ..operators.arima import arima_forecast
 from ..operators.ordered import exact_quantiles
+from ..operators.relational import union_tagged
+from ..operators.robust import robust_decomposition
 from ..operators.series import (at_offset, chunk_window, complete_mean, hour_index, hour_ts, regular_hours,
                                 with_halo)
 from ..session import fresh_subdir, reusable, written
@@ -32,6 +34,8 @@ HOLDOUT_HOURS = 720
 PERIODS = (24, 168)
 FEATURES = ["hour", "weekday", "month", "year", "quarter", "day_of_year", "iso_week", "is_weekend", "lag_24",
             "lag_168", "mean_prev_24", "mean_prev_168"]
+# At a learning rate of 0.05, later trees change the load by less than a hundredth of its spread.
+BOOSTED_TREES = 80
 NAIVE_MODELS = {"last_value": 1, "seasonal_24": 24, "seasonal_168": 168}
 AR_TRAIN_HOURS = 2 * 365 * 24
 NORMAL_2SD_SHARE = 0.9545
@@ -166,6 +170,13 @@ def load_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
     return d.select("zone", "period", hour_ts("h").alias("ts"), "load_mw", "trend", "seasonal", "remainder")
 
 
+def load_robust_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend, season and remainder that single spikes don't distort, and the weight that each hour kept in the fit."""
+    reg = _complete_zones(regular_load(spark, data_dir))
+    d = robust_decomposition(reg, "zone", "h", "load_mw", PERIODS)
+    return d.select("zone", "period", hour_ts("h").alias("ts"), "load_mw", "trend", "seasonal", "remainder", "weight")
+
+
 def load_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
     d = decomposition(regular_load(spark, data_dir)).where(F.col("remainder").isNotNull())
     s = d.groupBy("zone", "period").agg(F.count(F.lit(1)).alias("n"), F.avg("remainder").alias("mean"),
@@ -238,8 +249,7 @@ def boosted_predictions(spark: SparkSession, reg: DataFrame, trees: int, seed: i
     hold = feats.where(F.col("holdout") & F.col("load_mw").isNotNull())
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(labelCol="label", featuresCol="features", maxIter=trees, stepSize=0.05, maxDepth=5,
-                       subsamplingRate=0.8, seed=seed, maxBins=64, validationIndicatorCol="validation", validationTol=0.001)
-    train = train.withColumn("validation", F.pmod(F.xxhash64("zone", "h"), F.lit(10)) == 0)
+                       subsamplingRate=0.8, seed=seed, maxBins=64)
     model = Pipeline(stages=[assembler, gbt]).fit(train)
     out_dir = out_dir or fresh_subdir(spark, "load_boosted_model")
     importances = model.stages[-1].featureImportances.toArray().tolist()
@@ -250,11 +260,10 @@ def boosted_predictions(spark: SparkSession, reg: DataFrame, trees: int, seed: i
         "predicted"))
 
 
-def load_boosted_forecast(spark: SparkSession, data_dir: str, trees: int = 1000, seed: int = 11,
+def load_boosted_forecast(spark: SparkSession, data_dir: str, trees: int = BOOSTED_TREES, seed: int = 11,
                           out_dir: str | None = None) -> DataFrame:
-    """One-step-ahead boosted-tree forecast of each zone's holdout. Up to ``trees`` trees are added, until a tenth of
-    the training hours, kept for validation, shows no further gain; importances and the model go to ``out_dir``
-    (default: a new folder under the shared checkpoint folder)."""
+    """One-step-ahead boosted-tree forecast of each zone's holdout, from all hours before it with complete features.
+    Importances and the model go to ``out_dir`` (default: a new folder under the shared checkpoint folder)."""
     p = boosted_predictions(spark, regular_load(spark, data_dir), trees, seed, out_dir)
     return p.select("zone", hour_ts("h").alias("ts"), "actual", "predicted")
 
@@ -408,13 +417,19 @@ def load_next_month_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return next_hours(regular_load(spark, data_dir), HOLDOUT_HOURS).select("zone", hour_ts("h").alias("ts"), "predicted")
 
 
-def forecast_leaderboard(spark: SparkSession, data_dir: str, trees: int = 1000, seed: int = 11) -> DataFrame:
+def forecast_leaderboard(spark: SparkSession, data_dir: str, stored: dict[str, DataFrame] | None = None,
+                         trees: int = BOOSTED_TREES, seed: int = 11) -> DataFrame:
+    """Errors of every forecast model over the holdout, ranked per zone.
+
+    ``stored`` may hold results of the forecast jobs by model name (``boosted``, ``seasonal_ar``, ``harmonic``, or any
+    other); only the models that it lacks are fitted.
+    """
     reg = reusable(spark, regular_load(spark, data_dir))
-    preds = naive_predictions(reg).unionByName(
-        boosted_predictions(spark, reg, trees, seed, None).withColumn("model", F.lit("boosted"))).unionByName(
-        seasonal_ar_predictions(reg).withColumn("model", F.lit("seasonal_ar"))).unionByName(
-        harmonic_predictions(spark, reg).select("zone", "h", "actual", "predicted").withColumn(
-            "model", F.lit("harmonic")))
+    fits = {"boosted": lambda: boosted_predictions(spark, reg, trees, seed, None), "seasonal_ar": lambda: seasonal_ar_predictions(reg),
+            "harmonic": lambda: harmonic_predictions(spark, reg)}
+    own = {name: p.withColumn("h", hour_index("ts")) for name, p in (stored or {}).items()}
+    own |= {name: fit() for name, fit in fits.items() if name not in own}
+    preds = naive_predictions(reg).unionByName(union_tagged({m: p.select("zone", "h", "actual", "predicted") for m, p in own.items()}, "model"))
     e = forecast_errors(preds)
     return e.select("zone", "model", round_half_even("mae", 2).alias("mae"), round_half_even("rmse", 2).alias("rmse"),
                     round_half_even("mape", 2).alias("mape"), "rank")

@@ -62,9 +62,20 @@ def purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_purchases(read_table(spark, data_dir, "purchases"))
 
 
-def purchase_conform(spark: SparkSession, data_dir: str, bad_dates: Observation | None = None) -> DataFrame:
-    """Conformed purchases; pass an ``Observation`` to receive the unparsed-date count after an action."""
-    return conform_purchases(read_table(spark, data_dir, "purchases"), bad_dates)
+def purchase_conform(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Conformed purchases, written to ``out_path`` as ``purchases``, next to ``unparsed_dates``: how many rows have no
+    readable date. Those rows stay."""
+    out_path = out_path or fresh_subdir(spark, "purchase_conform")
+    bad_dates = Observation()
+    conform_purchases(read_table(spark, data_dir, "purchases"), bad_dates).write.mode("overwrite").parquet(f"{out_path}/purchases")
+    report_bad_dates(spark, bad_dates, out_path)
+    return spark.read.parquet(f"{out_path}/purchases")
+
+
+def report_bad_dates(spark: SparkSession, bad_dates: Observation, out_path: str) -> None:
+    """Write the count that an action on conformed purchases has left."""
+    spark.range(1).select(F.lit(bad_dates.get.get("unparsed_dates", 0)).cast("long").alias("unparsed_dates")).write.mode(
+        "overwrite").parquet(f"{out_path}/unparsed_dates")
 
 
 def affiliate_files(raw_ads: DataFrame) -> DataFrame:
@@ -106,10 +117,13 @@ def ads(spark: SparkSession, data_dir: str) -> DataFrame:
     return conform_ads(read_table(spark, data_dir, "ad_rows"))
 
 
-def ad_spend_conform(spark: SparkSession, data_dir: str, require_lines: bool = False) -> DataFrame:
-    """Conformed ad lines; with ``require_lines`` the job fails when there are no export lines."""
+def ad_spend_conform(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+    """Conformed ad lines, with the number of lines of each export in ``out_path`` as ``export_lines``. Without any line,
+    the job fails."""
     raw = read_table(spark, data_dir, "ad_rows")
-    if require_lines and raw.isEmpty():
+    out_path = out_path or fresh_subdir(spark, "ad_spend_conform")
+    raw.groupBy("export_file").agg(F.count(F.lit(1)).alias("lines")).write.mode("overwrite").parquet(f"{out_path}/export_lines")
+    if spark.read.parquet(f"{out_path}/export_lines").isEmpty():
         raise ValueError("no ad export lines found")
     return conform_ads(raw)
 
@@ -167,12 +181,15 @@ def cac_from(purch: DataFrame, ad_lines: DataFrame) -> DataFrame:
     )
 
 
-def cac_report(spark: SparkSession, data_dir: str, out_path: str | None = None,
-               bad_dates: Observation | None = None) -> DataFrame:
+def cac_report(spark: SparkSession, data_dir: str, out_path: str | None = None, report_path: str | None = None) -> DataFrame:
     """Acquisition cost per (source, platform, country), also written as a header CSV sorted by the key. As in all
-    reports here, the folder defaults to a new one under the session's shared folder."""
+    reports here, the folder defaults to a new one under the session's shared folder. ``report_path`` gets the count of
+    unreadable purchase dates."""
+    bad_dates = Observation()
     purch = conform_purchases(read_table(spark, data_dir, "purchases"), bad_dates)
-    return with_csv(cac_from(purch, ads(spark, data_dir)), out_path, "cac_report", *SEGMENT)
+    result = with_csv(cac_from(purch, ads(spark, data_dir)), out_path, "cac_report", *SEGMENT)
+    report_bad_dates(spark, bad_dates, report_path or fresh_subdir(spark, "cac_report_dates"))
+    return result
 
 
 def with_csv(result: DataFrame, path: str | None, name: str, *order: str) -> DataFrame:
@@ -480,6 +497,8 @@ def purchase_sample(spark: SparkSession, data_dir: str, n: int = 10000, seed: in
     keyed = raw.withColumn("_h", key)
     # Twice the rows that the sample needs lie below this hash; only they are sorted.
     rows = raw.count()
+    if rows <= n:
+        return raw
     if rows > 4 * n:
         low = keyed.where(F.col("_h") <= int(2 * n / rows * 2**64) - 2**63)
         keyed = low if low.count() >= n else keyed
@@ -505,6 +524,33 @@ def purchase_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("_above") / F.col("n_gaps")).alias("share_above_mean"), F.exp(F.lit(-1.0)).alias("expected_share"))
 
 
+DAY_US = 86_400_000_000
+
+
+def return_curve(purch: DataFrame) -> DataFrame:
+    """Share of buyers that have not bought again so many days after a purchase, per ad source of that purchase.
+
+    A buyer's last purchase has no next one yet. It counts as long as it has been watched, up to the last purchase of
+    all (the product-limit estimate), so recent buyers don't look lost. ``waiting`` purchases reach the day without a
+    next one, ``returned`` have it on that day, and ``open`` were watched no longer.
+    """
+    own = purch.where(F.col("purchase_ts").isNotNull()).select("user_id", "ad_source", (-F.unix_micros("purchase_ts")).alias("back"))
+    own = previous_in_order(own, ["user_id"], "back", F.floor(F.col("back") / DAY_US), "next_back", tie_break=["ad_source"])
+    end = own.agg(F.min("back").alias("_end"))
+    waited = F.floor((F.col("back") - F.coalesce("next_back", "_end")) / DAY_US).cast("int")
+    days = own.join(F.broadcast(end), how="cross").where("ad_source IS NOT NULL").groupBy("ad_source", waited.alias("day")).agg(
+        F.count("next_back").alias("returned"), F.count_if(F.col("next_back").isNull()).alias("open"))
+    by_source = Window.partitionBy("ad_source")
+    waiting = F.sum(F.col("returned") + F.col("open")).over(by_source.orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, 0))
+    left = F.product(1 - F.col("returned") / F.col("waiting")).over(by_source.orderBy("day").rowsBetween(Window.unboundedPreceding, 0))
+    return days.withColumn("waiting", waiting).select("ad_source", "day", "waiting", "returned", "open", left.alias("not_returned"))
+
+
+def purchase_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long buyers of each ad source take to buy again; see ``return_curve``."""
+    return return_curve(purchases(spark, data_dir))
+
+
 # ---------------------------------------------------------------- DuckDB twins used as tests
 
 PLAIN_NUMBER_SQL = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"

@@ -7,12 +7,16 @@ their edges (see ``previous_in_order``), never as one window over the feed.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from ..functions.distributions import poisson_sf, poisson_threshold
 from ..functions.numeric import parse_plain_decimal
 from ..operators.ordered import previous_in_order
+from ..operators.relational import join_null_safe
 from ..session import fresh_subdir, written
 from ..sources.tables import read_table, table_path
 
@@ -117,6 +121,29 @@ def book_waiting_times(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("_above") / F.col("n_gaps")).alias("share_above_2mean"), F.exp(F.lit(-2.0)).alias("expected_share"))
 
 
+def busy_intervals(events: DataFrame, by: list[str], ts: str, interval: str = "1 minute", alpha: float = 1e-4) -> DataFrame:
+    """Intervals with more events than a steady stream would bring in a share ``alpha`` of them.
+
+    Returns ``by + [window_start, events, intervals, usual, threshold, chance]``: ``usual`` is the mean number of events
+    over all ``intervals`` between the first and the last event, empty ones included; from ``threshold`` events on an
+    interval is busy, and ``chance`` is the share of intervals that a Poisson process would bring there.
+    """
+    seconds = F.unix_seconds(F.lit("1970-01-01 00:00:00").cast("timestamp") + F.expr(f"INTERVAL {interval}"))
+    each = events.where(F.col(ts).isNotNull()).groupBy(*by, F.window(ts, interval).alias("_w")).agg(F.count(F.lit(1)).alias("events"))
+    start = F.unix_seconds("_w.start")
+    usual = each.groupBy(*by).agg(F.sum("events").alias("_all"), ((F.max(start) - F.min(start)) / seconds + 1).cast("long").alias("intervals"))
+    usual = usual.withColumn("usual", F.col("_all") / F.col("intervals")).withColumn("threshold", poisson_threshold("usual", F.lit(alpha)))
+    usual = usual.withColumn("chance", poisson_sf(F.col("threshold").cast("double"), "usual"))
+    return join_null_safe(each, usual, by).where("events >= threshold").select(
+        *by, F.col("_w.start").alias("window_start"), "events", "intervals", "usual", "threshold", "chance")
+
+
+def book_busy_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes in which a feed sent unusually many messages."""
+    sent = book(spark, data_dir).select("feed_id", F.timestamp_micros(F.floor(F.col("exch_host_time") / 1000).cast("long")).alias("sent"))
+    return busy_intervals(sent, ["feed_id"], "sent")
+
+
 def stored_text_columns(spark: SparkSession, data_dir: str, table: str, expected_numeric) -> list[str]:
     """Columns the file stores as non-numeric although they should be numbers."""
     schema = spark.read.parquet(table_path(data_dir, table)).schema
@@ -137,43 +164,30 @@ def book_audit_summary(spark: SparkSession, data_dir: str, out_dir: str | None =
         return F.struct(F.lit(name).alias("check"), F.lit(unit).alias("unit"), affected.cast("long").alias("affected"),
                         (worst if worst is not None else F.lit(None).cast("string")).alias("worst_column"))
 
-    nulls = msgs.select(F.inline(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).isNull().alias("z")) for c in cols])))
-    worst = nulls.groupBy("c").agg(F.count_if("z").alias("k")).agg(
-        F.min_by("c", F.struct((-F.col("k")).alias("nk"), F.col("c"))).alias("worst"))
-    any_null = F.greatest(*[F.col(c).isNull() for c in cols])
-    row_checks = msgs.agg(
-        F.count_if(any_null).alias("missing"), F.count_if(negative_count()).alias("ncnt"),
-        F.count_if(negative_amount()).alias("namt"), F.count_if(amount_without_count()).alias("anc"))
+    out_dir = out_dir or fresh_subdir(spark, "book_audit")
+    violations = {"sequence_violations": sequence_gaps_from(msgs), "crossed_book": crossed_from(msgs), "clock_skew": clock_skew_from(msgs),
+                  "level_monotonicity": level_monotonicity_from(msgs),
+                  "trade_rules": msgs.where(negative_count() | negative_amount() | amount_without_count())}
+    for name, rows in violations.items():
+        rows.write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    stored = {name: spark.read.schema(rows.schema).parquet(f"{out_dir}/{name}") for name, rows in violations.items()}
+    n = F.count(F.lit(1))
+    missing = F.array_min(F.array(*[F.struct((-F.count_if(F.col(c).isNull())).alias("k"), F.lit(c).alias("c")) for c in cols]))
     parts = [
-        row_checks.withColumn("_k", F.lit(1)).join(worst.withColumn("_k", F.lit(1)), "_k", "left").select(F.inline(F.array(
-            check("type_mismatch", "columns", F.lit(len(mismatched))),
-            check("missing_values", "rows", F.col("missing"), F.col("worst")),
-            check("negative_trade_cnt", "rows", F.col("ncnt")),
-            check("negative_trade_amt", "rows", F.col("namt")),
-            check("amount_without_count", "rows", F.col("anc"))))),
-        msgs.groupBy(*cols).agg(F.count(F.lit(1)).alias("k")).agg(
-            (F.coalesce(F.sum("k"), F.lit(0)) - F.count(F.lit(1))).alias("surplus")).select(
-            F.inline(F.array(check("duplicate_rows", "rows", F.col("surplus"))))),
-        sequence_gaps_from(msgs).agg(F.count(F.lit(1)).alias("n")).select(
-            F.inline(F.array(check("sequence_violations", "rows", F.col("n"))))),
-        crossed_from(msgs).agg(F.count(F.lit(1)).alias("n")).select(
-            F.inline(F.array(check("crossed_book", "rows", F.col("n"))))),
-        level_monotonicity_from(msgs).agg(F.count_if(F.col("side") == "bid").alias("b"),
-                                          F.count_if(F.col("side") == "ask").alias("a")).select(
+        msgs.agg(F.count_if(F.greatest(*[F.col(c).isNull() for c in cols])).alias("n"), missing["c"].alias("worst")).select(F.inline(F.array(
+            check("type_mismatch", "columns", F.lit(len(mismatched))), check("missing_values", "rows", F.col("n"), F.col("worst"))))),
+        msgs.groupBy(*cols).agg(n.alias("k")).agg((F.coalesce(F.sum("k"), F.lit(0)) - n).alias("n")).select(
+            F.inline(F.array(check("duplicate_rows", "rows", F.col("n"))))),
+        stored["trade_rules"].agg(F.count_if(negative_count()).alias("c"), F.count_if(negative_amount()).alias("a"),
+                                  F.count_if(amount_without_count()).alias("w")).select(F.inline(F.array(
+            check("negative_trade_cnt", "rows", F.col("c")), check("negative_trade_amt", "rows", F.col("a")),
+            check("amount_without_count", "rows", F.col("w"))))),
+        stored["level_monotonicity"].agg(F.count_if(F.col("side") == "bid").alias("b"), F.count_if(F.col("side") == "ask").alias("a")).select(
             F.inline(F.array(check("bid_monotonicity", "rows", F.col("b")), check("ask_monotonicity", "rows", F.col("a"))))),
-        clock_skew_from(msgs).agg(F.count(F.lit(1)).alias("n")).select(
-            F.inline(F.array(check("clock_skew", "rows", F.col("n"))))),
+        *[stored[name].agg(n.alias("n")).select(F.inline(F.array(check(name, "rows", F.col("n")))))
+          for name in ("sequence_violations", "crossed_book", "clock_skew")],
     ]
-    result = parts[0]
-    for part in parts[1:]:
-        result = result.unionByName(part)
-    out_dir = out_dir or fresh_subdir(spark, "book_audit")
-    sequence_gaps_from(msgs).write.mode("overwrite").parquet(f"{out_dir}/sequence_violations")
-    level_monotonicity_from(msgs).write.mode("overwrite").parquet(f"{out_dir}/level_monotonicity")
-    crossed_from(msgs).write.mode("overwrite").parquet(f"{out_dir}/crossed_book")
-    clock_skew_from(msgs).write.mode("overwrite").parquet(f"{out_dir}/clock_skew")
-    msgs.where(negative_count() | negative_amount() | amount_without_count()).write.mode("overwrite").parquet(f"{out_dir}/trade_rules")
-    return result
+    return reduce(DataFrame.unionByName, parts)
 
 
 # ---------------------------------------------------------------- DuckDB twins used as tests
