@@ -12,13 +12,12 @@ probability.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from heapq import nlargest
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,8 +33,8 @@ STEM = 4
 STRONGEST, PRIOR = 5, 10.0
 #: Evidence is calibrated in so many steps per unit.
 STEPS = 10
-#: Restored words that a task remembers.
-REMEMBERED = 300_000
+#: Pieces of text that a task remembers.
+REMEMBERED = 500_000
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(chr(c) for c in range(0xDF, 0x100) if chr(c).isalpha())
 #: Numbers of symbols: 0 between words, then the letters, then any other letter or digit.
@@ -53,6 +52,7 @@ SINGLE = f"[{LETTERS}{SIGNS}]"
 SPREAD = re.compile(rf"(?<!\w){SINGLE}(?:[ ._*-]{{1,2}}{SINGLE}){{3,}}(?!\w)")
 #: A letter next to a sign that looks like another, or a letter three times in a row.
 DISGUISED = re.compile(rf"[{LETTERS}][{SIGNS}]|[{SIGNS}][{LETTERS}]|([{LETTERS}])\1\1")
+REPEATS = re.compile(r"(.)\1\1")
 WORD = re.compile(r"[^\W\d_]+")
 
 
@@ -126,45 +126,49 @@ class Reader:
         return "".join(reversed(parts)).strip()
 
 
-def term(word: str) -> int:
-    return xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass")) - (1 << 63)
+class Known(dict[str, dict[str, float] | None]):
+    """What pieces of text weigh, worked out when first asked for."""
+
+    def __init__(self, find: Callable[[str], dict[str, float]]):
+        super().__init__()
+        self.find = find
+
+    def __missing__(self, piece: str) -> dict[str, float] | None:
+        self[piece] = own = self.find(piece) or None
+        return own
 
 
 class Scorer:
     """Finds the words of texts, disguised ones restored, and adds up what they say."""
 
-    def __init__(self, reader: Reader, odds: dict[int, tuple[int, int]] | None = None, sizes: tuple[int, int] = (0, 0)):
+    def __init__(self, reader: Reader, odds: dict[str, tuple[int, int]] | None = None, sizes: tuple[int, int] = (0, 0)):
         """``odds``: clean and toxic documents with each term; ``sizes``: all of them."""
         self.reader, self.odds, self.sizes = reader, odds or {}, sizes
-        self.words: dict[str, tuple[str, ...]] = {}
-        self.known: dict[str, dict[int, float]] = {}
+        self.known = Known(self.weights)
 
     def read(self, piece: str) -> tuple[str, ...]:
         """The words in a piece of text. A disguised piece is restored first; signs at its ends belong to the sentence."""
         core = piece.strip("!|+.,;:*-_ ")
+        if core.isalpha() and not REPEATS.search(core):
+            return (core,)
         return tuple(WORD.findall(self.reader.restore(core) if DISGUISED.search(core) or SPREAD.search(core) else piece))
 
-    def distinct(self, text: str | None) -> set[str]:
-        """All distinct words of a text."""
+    @staticmethod
+    def pieces(text: str | None) -> set[str]:
+        """A text's distinct pieces between spaces, and those whose letters are spread out."""
         text = (text or "").lower()
-        if len(self.words) > REMEMBERED:
-            self.words, self.known = {}, {}
-        out: set[str] = set()
-        for piece in {*text.split(), *(m[0] for m in SPREAD.finditer(text))}:
-            own = self.words.get(piece)
-            if own is None:
-                own = self.words[piece] = self.read(piece)
-            out.update(own)
-        return out
+        pieces = set(text.split())
+        pieces.update(m[0] for m in SPREAD.finditer(text))
+        return pieces
 
-    @staticmethod
-    def terms_of(word: str) -> list[int]:
-        return [term(word), term(word[:STEM] + "*")] if len(word) > STEM else [term(word)]
+    def distinct(self, text: str | None) -> set[str]:
+        """All distinct words of a text."""
+        return {w for piece in self.pieces(text) for w in self.read(piece)}
 
-    def terms(self, text: str | None) -> list[int]:
-        return list({t for w in self.distinct(text) for t in self.terms_of(w)})
+    def terms(self, text: str | None) -> list[str]:
+        return list({t for w in self.distinct(text) for t in (w, w[:STEM])})
 
-    def weight(self, key: int, label: int | None = None) -> float:
+    def weight(self, key: str, label: int | None = None) -> float:
         """Log odds of a term, 0 at least. With ``label``, a document that was learned from doesn't count for itself."""
         if key not in self.odds:
             return 0.0
@@ -174,12 +178,14 @@ class Scorer:
             shares.append((seen - own + PRIOR * size / sum(self.sizes)) / max(1, size - own))
         return max(0.0, float(np.log(shares[1] / shares[0])))
 
+    def weights(self, piece: str) -> dict[str, float]:
+        return {t: x for w in self.read(piece) for t in (w, w[:STEM]) if t in self.odds and (x := self.weight(t))}
+
     def evidence(self, text: str | None) -> float:
-        found: dict[int, float] = {}
-        for w in self.distinct(text):
-            own = self.known.get(w)
-            if own is None:
-                own = self.known[w] = {t: x for t in self.terms_of(w) if (x := self.weight(t))}
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        found: dict[str, float] = {}
+        for own in filter(None, map(self.known.__getitem__, self.pieces(text))):
             found.update(own)
         return sum(nlargest(STRONGEST, found.values()))
 
@@ -190,11 +196,11 @@ def labelled_terms(docs: DataFrame, labels: DataFrame, learn: Column, reader: Re
     some = own.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
     shared = share(reader)
 
-    @F.arrow_udf("array<long>")
+    @F.arrow_udf("array<string>")
     def terms(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         scorer = Scorer(shared())
         for texts in arrays:
-            yield pa.array([scorer.terms(t) for part in text_slices(texts) for t in part.to_pylist()], pa.list_(pa.int64()))
+            yield pa.array([scorer.terms(t) for part in text_slices(texts) for t in part.to_pylist()], pa.list_(pa.string()))
 
     return docs.select("doc_id", F.col("text").cast("string")).join(F.broadcast(some), "doc_id").select("y", terms("text").alias("terms"))
 
