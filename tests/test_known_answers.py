@@ -99,6 +99,16 @@ def test_payload_fields_have_their_type(spark, tmp_path):
     assert all(found[2][c] is None for c in ("city_id", "city", "temp_c", "conditions"))
 
 
+def test_a_damaged_fact_table_is_not_replaced(spark, tmp_path):
+    store(spark, tmp_path, "weather_feed", feed_rows())
+    day = tmp_path / "fact" / f"{weather.PARTITION}=2024-01-01"
+    day.mkdir(parents=True)
+    (day / "part-0.parquet").write_bytes(b"damaged")
+    with pytest.raises(Exception, match="part-0.parquet"):
+        weather.weather_backfill_upsert(spark, str(tmp_path), target=str(tmp_path / "fact")).collect()
+    assert (day / "part-0.parquet").read_bytes() == b"damaged"
+
+
 def test_stream_reads_a_folder_of_files(spark, tmp_path):
     store(spark, tmp_path, "weather_feed", feed_rows())
     assert [r.city_id for r in weather_stream_upsert(spark, str(tmp_path)).collect()] == [7]
