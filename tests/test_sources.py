@@ -5,10 +5,14 @@ import os
 import pandas as pd
 import pyarrow as pa
 import pyarrow.feather as feather
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerlens.plans import marketing
-from ledgerlens.sources.files import scan_ad_exports, scan_csv, scan_feather, sink_csv
+from ledgerlens.sources.feather import FeatherReader, scan_feather
+from ledgerlens.sources.files import scan_ad_exports, scan_csv, sink_csv
 from ledgerlens.sources.tables import SCHEMAS, read_table
 
 from .conftest import _key, rows_of
@@ -61,6 +65,34 @@ def test_feather_round_trip(spark, small_dir, tmp_path):
     _same(back, df)
 
 
+def test_one_feather_file_is_read_by_several_tasks(spark, small_dir, tmp_path):
+    path = f"{tmp_path}/book.feather"
+    table = pq.read_table(os.path.join(small_dir, "book_messages.parquet"))
+    feather.write_feather(table, path, chunksize=20)
+    schema = SCHEMAS["book_messages"]
+    parts = FeatherReader(path, os.path.getsize(path) // 5, schema).partitions()
+    assert 4 < len(parts) < 9 and [p.end for p in parts[:-1]] == [p.start for p in parts[1:]]
+    back = scan_feather(spark, path, schema, split=os.path.getsize(path) // 5)
+    assert back.rdd.getNumPartitions() == len(parts)
+    _same(back.toPandas(), read_table(spark, small_dir, "book_messages").toPandas())
+    two = StructType([schema["trade_px"], schema["feed_id"]])
+    _same(scan_feather(spark, path, two).toPandas(), table.select(two.names).to_pandas())
+
+
+def test_feather_without_rows_or_columns(spark, tmp_path):
+    # made up for the test: no rows, coded text, and times in nanoseconds
+    table = pa.table({"k": pa.array(["a", None, "a"]).dictionary_encode(), "t": pa.array([1500, None, 0], pa.timestamp("ns"))})
+    feather.write_feather(table.slice(0, 0), tmp_path / "a.feather")
+    assert scan_feather(spark, str(tmp_path)).collect() == []
+    feather.write_feather(table, tmp_path / "b.feather")
+    found = scan_feather(spark, str(tmp_path)).select("k", F.unix_micros("t")).collect()
+    assert sorted(map(tuple, found), key=str) == [("a", 0), ("a", 1), (None, None)]
+    with pytest.raises(Exception, match="lacks one of the columns"):
+        scan_feather(spark, str(tmp_path), SCHEMAS["claims"]).collect()
+    with pytest.raises(Exception, match="no Feather files"):
+        scan_feather(spark, f"{tmp_path}/absent").collect()
+
+
 def test_normalize_columns(spark):
     from ledgerlens.sources.files import AD_HEADER_ALIASES, normalize_columns
     # made-up export header for the test
