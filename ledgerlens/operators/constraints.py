@@ -16,14 +16,19 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class Unique:
-    """No two rows of ``table`` agree in all ``columns``; NULL equals NULL. Counts the surplus rows."""
+    """No two rows of ``table`` agree in all ``columns``. Counts the surplus rows. NULL equals NULL, unless rows with a
+    NULL are to be skipped."""
 
     name: str
     table: str
     columns: Sequence[str]
+    skip_nulls: bool = False
 
     def failures(self) -> Column:
-        return F.count(F.lit(1)) - F.count_distinct(F.struct(*self.columns))
+        key = F.struct(*self.columns)
+        if self.skip_nulls:
+            key = F.when(all_known(self.columns), key)
+        return F.count(key) - F.count_distinct(key)
 
 
 @dataclass(frozen=True)
@@ -40,12 +45,19 @@ class Holds:
 
 @dataclass(frozen=True)
 class Refers:
-    """Every row of ``table`` has a row in ``other`` with the same ``columns``. Counts those without, NULLs included."""
+    """Every row of ``table`` has a row in ``other`` with the same ``columns``, there called ``other_columns`` if given.
+    Counts those without; rows with a NULL are among them, unless they are to be skipped."""
 
     name: str
     table: str
     columns: Sequence[str]
     other: str
+    other_columns: Sequence[str] = ()
+    skip_nulls: bool = False
+
+
+def all_known(columns: Sequence[str]) -> Column:
+    return reduce(Column.__and__, [F.col(c).isNotNull() for c in columns])
 
 
 def not_null(name: str, table: str, *columns: str) -> Holds:
@@ -69,7 +81,8 @@ def constraint_suite(tables: dict[str, DataFrame], rules: Sequence[Unique | Hold
                 F.struct(F.lit(r.name).alias("test"), F.col(f"c{i}").alias("failures")) for i, r in enumerate(own)]))))
     for r in rules:
         if isinstance(r, Refers):
-            known = tables[r.other].select(*r.columns).distinct()
-            lost = tables[r.table].join(known, list(r.columns), "left_anti")
+            known = tables[r.other].select(*[F.col(o).alias(c) for c, o in zip(r.columns, r.other_columns or r.columns, strict=True)]).distinct()
+            rows = tables[r.table].where(all_known(r.columns)) if r.skip_nulls else tables[r.table]
+            lost = rows.join(known, list(r.columns), "left_anti")
             results.append(lost.agg(F.count(F.lit(1)).alias("failures")).select(F.lit(r.name).alias("test"), "failures"))
     return reduce(DataFrame.unionByName, results).withColumn("passed", F.col("failures") == 0)
