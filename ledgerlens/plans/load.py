@@ -171,10 +171,11 @@ def load_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_robust_decompose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trend, season and remainder that single spikes don't distort, and the weight that each hour kept in the fit."""
-    reg = _complete_zones(regular_load(spark, data_dir))
+    """Trend, season and remainder that single spikes don't distort. The regular load has gaps only before a zone's first
+    and after its last known hour, so that what remains without them is complete."""
+    reg = regular_load(spark, data_dir).where("load_mw IS NOT NULL")
     d = robust_decomposition(reg, "zone", "h", "load_mw", PERIODS)
-    return d.select("zone", "period", hour_ts("h").alias("ts"), "load_mw", "trend", "seasonal", "remainder", "weight")
+    return d.select("zone", "period", hour_ts("h").alias("ts"), "load_mw", "trend", "seasonal", "remainder")
 
 
 def load_residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,7 @@ from ..functions.numeric import parse_plain_decimal, round_half_even, safe_div,
 from ..functions.text import KNOWN_SOURCES, canonical_source, is_blank, lower_trim, upper_trim
 from ..functions.formatting import currency_text, multiple_text
 from ..operators.ordered import previous_in_order
+from ..operators.relational import join_null_safe
 from ..session import fresh_subdir, written
 from ..sources.files import sink_csv
 from ..sources.tables import SCHEMAS, read_table
@@ -158,10 +159,14 @@ def first_touch(purch: DataFrame, tie_break: Sequence[str], keep: Sequence[str])
     )
 
 
-def cac_from(purch: DataFrame, ad_lines: DataFrame) -> DataFrame:
+def acquired_customers(purch: DataFrame) -> DataFrame:
+    """First purchase of each user whose segment is known."""
     firsts = first_touch(purch, SEGMENT, ["purchase_ts", *SEGMENT])
-    firsts = firsts.where(F.col("ad_source").isNotNull() & F.col("platform").isNotNull() & F.col("country").isNotNull())
-    customers = firsts.groupBy(*SEGMENT).agg(
+    return firsts.where(F.col("ad_source").isNotNull() & F.col("platform").isNotNull() & F.col("country").isNotNull())
+
+
+def cac_from(purch: DataFrame, ad_lines: DataFrame) -> DataFrame:
+    customers = acquired_customers(purch).groupBy(*SEGMENT).agg(
         F.count(F.lit(1)).alias("new_customers"),
         F.min(F.to_date("purchase_ts")).alias("first_purchase_date"),
         F.max(F.to_date("purchase_ts")).alias("last_purchase_date"),
@@ -551,6 +556,49 @@ def purchase_return_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return return_curve(purchases(spark, data_dir))
 
 
+def repurchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long customers take to buy again, per ad source of the purchase that they come back from.
+
+    What a user buys at one moment is one purchase, so repeated rows change nothing. See ``return_curve`` for those who
+    haven't come back yet.
+    """
+    visits = purchases(spark, data_dir).where("purchase_ts IS NOT NULL").groupBy("user_id", "purchase_ts").agg(F.min("ad_source").alias("ad_source"))
+    return return_curve(visits).where("returned > 0").select(
+        "ad_source", F.col("day").alias("days"), F.col("waiting").alias("at_risk"), F.col("returned").alias("ended"),
+        F.col("not_returned").alias("still_waiting"))
+
+
+def payback(purch: DataFrame, cac: DataFrame, months: int = 12) -> DataFrame:
+    """Revenue per customer in the first months, against what the customer cost, per ad source.
+
+    Only customers that have been there for so many months count for a month. Purchases are first summed by the age of
+    the customer and of the purchase, so that the months are added up from a few rows for each source.
+    """
+    month_us = 30 * DAY_US
+    dated = purch.where("purchase_ts IS NOT NULL").select("user_id", F.unix_micros("purchase_ts").alias("_t"), "amount")
+    end = dated.agg(F.max("_t").alias("_end"))
+    customers = acquired_customers(purch).where("purchase_ts IS NOT NULL").withColumn("_first", F.unix_micros("purchase_ts")).crossJoin(
+        F.broadcast(end)).select("user_id", "ad_source", "_first", F.least(F.floor((F.col("_end") - F.col("_first")) / month_us), F.lit(months)).alias("_age"))
+    bought = F.floor((F.col("_t") - F.col("_first")) / month_us)
+    revenue = join_null_safe(dated, customers, ["user_id"]).where(bought < F.col("_age")).groupBy("ad_source", "_age", bought.alias("_bought")).agg(
+        F.sum(F.col("amount").cast("decimal(38,9)")).alias("_revenue"))
+    month = F.explode(F.sequence(F.lit(1), F.col("_age").cast("int"))).alias("month")
+    counts = customers.where("_age > 0").groupBy("ad_source", "_age").agg(F.count(F.lit(1)).alias("_n")).select("ad_source", month, "_n").groupBy(
+        "ad_source", "month").agg(F.sum("_n").alias("customers"))
+    sums = revenue.select("ad_source", "_bought", "_revenue", month).where("_bought < month").groupBy("ad_source", "month").agg(
+        F.sum("_revenue").cast("double").alias("_revenue"))
+    cost = cac.groupBy("ad_source").agg(safe_div(money_sum("total_spend_usd"), F.sum("new_customers")).alias("cac"))
+    each = F.coalesce("_revenue", F.lit(0.0)) / F.col("customers")
+    return counts.join(sums, ["ad_source", "month"], "left").join(cost, "ad_source").select(
+        "ad_source", "month", "customers", "cac", each.alias("revenue_per_customer"), (each >= F.col("cac")).alias("paid_back"))
+
+
+def acquisition_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many months it takes until the customers of an ad source have repaid what they cost."""
+    purch = purchases(spark, data_dir)
+    return payback(purch, cac_from(purch, ads(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- DuckDB twins used as tests
 
 PLAIN_NUMBER_SQL = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
@@ -814,3 +862,30 @@ SELECT s.ad_source, n_gaps, mean_gap_s, std_gap_s, max_gap_s,
        exp(-1.0) AS expected_share
 FROM s
 """
+
+REPURCHASE_CURVE_SQL = f"""
+WITH p AS ({PURCHASE_CONFORM_SQL}),
+v AS (SELECT user_id, purchase_ts, min(ad_source) AS ad_source FROM p WHERE purchase_ts IS NOT NULL GROUP BY ALL),
+n AS (SELECT *, lead(purchase_ts) OVER (PARTITION BY user_id ORDER BY purchase_ts) AS later, max(purchase_ts) OVER () AS last FROM v),
+w AS (SELECT ad_source, ((epoch_us(coalesce(later, last)) - epoch_us(purchase_ts)) // 86400000000)::INTEGER AS days,
+             later IS NOT NULL AS came_back FROM n WHERE ad_source IS NOT NULL),
+d AS (SELECT ad_source, days, count(*) AS waits, count(*) FILTER (WHERE came_back) AS ended FROM w GROUP BY ALL),
+r AS (SELECT ad_source, days, ended, sum(waits) OVER (PARTITION BY ad_source ORDER BY days DESC)::BIGINT AS at_risk FROM d)
+SELECT ad_source, days, at_risk, ended,
+       (SELECT product(1 - e.ended / e.at_risk) FROM r e WHERE e.ad_source = r.ad_source AND e.days <= r.days) AS still_waiting
+FROM r WHERE ended > 0
+"""
+
+ACQUISITION_PAYBACK_SQL = f"""
+WITH {_CAC_BODY},
+cost AS (SELECT ad_source, sum(total_spend_usd::DECIMAL(38, 9))::DOUBLE / sum(new_customers) AS cac FROM cac GROUP BY ad_source),
+u AS (SELECT user_id, ad_source, purchase_ts AS joined FROM f WHERE ad_source IS NOT NULL AND platform IS NOT NULL AND country IS NOT NULL
+        AND purchase_ts IS NOT NULL),
+m AS (SELECT u.*, month FROM u, range(1, 13) t(month) WHERE joined + to_days((30 * month)::INTEGER) <= (SELECT max(purchase_ts) FROM p)),
+x AS (SELECT m.ad_source, m.month::INTEGER AS month, count(DISTINCT coalesce(m.user_id, '(none)')) AS customers,
+             coalesce(sum(p.amount::DECIMAL(38, 9)), 0)::DOUBLE AS revenue
+      FROM m LEFT JOIN p ON p.user_id IS NOT DISTINCT FROM m.user_id AND p.purchase_ts < m.joined + to_days((30 * m.month)::INTEGER)
+      GROUP BY ALL)
+SELECT ad_source, month, customers, cac, revenue / customers AS revenue_per_customer, revenue / customers >= cac AS paid_back
+FROM x JOIN cost USING (ad_source)
+"""

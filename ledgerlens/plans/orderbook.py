@@ -18,7 +18,8 @@ from ..functions.numeric import parse_plain_decimal
 from ..operators.ordered import previous_in_order
 from ..operators.relational import join_null_safe
 from ..session import fresh_subdir, written
-from ..sources.tables import read_table, table_path
+from ..sources.feather import scan_feather
+from ..sources.tables import SCHEMAS, read_table, table_path
 
 LEVELS = 10
 SEQ_BLOCK = 4096
@@ -138,10 +139,29 @@ def busy_intervals(events: DataFrame, by: list[str], ts: str, interval: str = "1
         *by, F.col("_w.start").alias("window_start"), "events", "intervals", "usual", "threshold", "chance")
 
 
+def clock_time(c: str) -> F.Column:
+    """Nanoseconds since 1970 as a timestamp, rounded down to microseconds. Such numbers are too long for a double."""
+    return F.timestamp_micros(F.expr(f"({c} - pmod({c}, 1000L)) div 1000"))
+
+
 def book_busy_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Minutes in which a feed sent unusually many messages."""
-    sent = book(spark, data_dir).select("feed_id", F.timestamp_micros(F.floor(F.col("exch_host_time") / 1000).cast("long")).alias("sent"))
-    return busy_intervals(sent, ["feed_id"], "sent")
+    return busy_intervals(book(spark, data_dir).select("feed_id", clock_time("exch_host_time").alias("sent")), ["feed_id"], "sent")
+
+
+def feed_surge_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seconds in which a feed sent more messages than a steady one would in 99 of 100; repeated rows count once."""
+    sent = book(spark, data_dir).dropDuplicates().select("feed_id", clock_time("exch_host_time").alias("sent"))
+    return busy_intervals(sent, ["feed_id"], "sent", "1 second", 0.01).select(
+        "feed_id", F.col("window_start").alias("second_start"), F.col("events").alias("messages"), F.col("usual").alias("lambda"), "threshold")
+
+
+def load_book_export(spark: SparkSession, path: str) -> DataFrame:
+    """Typed order-book messages from Feather exports of any size, with both clocks as timestamps and the delay between
+    them in seconds. The one price that exports hold as text becomes a number, or NULL if it isn't one."""
+    return scan_feather(spark, path, SCHEMAS["book_messages"]).withColumn("px_sell_7", parse_plain_decimal("px_sell_7")).withColumns({
+        "exch_host_ts": clock_time("exch_host_time"), "adapter_ts": clock_time("adapter_time"),
+        "delay_s": (F.col("adapter_time") - F.col("exch_host_time")) / 1e9})
 
 
 def stored_text_columns(spark: SparkSession, data_dir: str, table: str, expected_numeric) -> list[str]:
@@ -242,3 +262,15 @@ SELECT s.*, (SELECT count(*) FROM g WHERE g.feed_id = s.feed_id AND g.msg_type =
              AND g.gap > 2 * s.mean_gap_ns) / n_gaps AS share_above_2mean, exp(-2.0) AS expected_share
 FROM s
 """
+
+FEED_SURGE_ALERTS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM book_messages),
+c AS (SELECT feed_id, exch_host_time // 1000000000 AS s, count(*) AS messages FROM d WHERE exch_host_time IS NOT NULL GROUP BY ALL),
+l AS (SELECT feed_id, sum(messages) / (max(s) - min(s) + 1) AS "lambda" FROM c GROUP BY ALL),
+k AS (SELECT feed_id, "lambda", k, 1 - coalesce(sum(exp(k * ln("lambda") - "lambda" - lgamma(k + 1))) OVER (
+               PARTITION BY feed_id ORDER BY k ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS tail
+      FROM l, range(0, 2 * ceil("lambda")::BIGINT + 50) t(k)),
+t AS (SELECT feed_id, "lambda", min(k) AS threshold FROM k WHERE tail <= 0.01 GROUP BY ALL)
+SELECT c.feed_id, make_timestamp(s * 1000000) AS second_start, messages, "lambda", threshold
+FROM c JOIN t ON c.feed_id IS NOT DISTINCT FROM t.feed_id WHERE messages >= threshold
+"""

@@ -384,3 +384,30 @@ SELECT plan_id, count(DISTINCT plan_duration) AS durations, count(*) AS invoices
        count(DISTINCT plan_duration) > 1 AS conflict
 FROM clean GROUP BY plan_id
 """
+
+
+def upgrade_offers(spark: SparkSession, data_dir: str, longest: int = 6) -> DataFrame:
+    """Monthly subscribers that have paid in every month since they came, 1 to ``longest`` months before the current one.
+
+    The current month is that of the latest invoice. ``plan_id`` is the user's latest plan, and ``paid`` all they paid.
+    """
+    clean = clean_invoices(spark, data_dir)
+    users = clean.groupBy("user_id").agg(
+        F.min("transaction_date").alias("_first"), F.count_distinct(month_index("transaction_date")).alias("_active"),
+        F.bool_and(F.coalesce(F.col("plan_duration") == "Monthly", F.lit(False))).alias("_monthly"),
+        F.max(F.struct("transaction_date", "plan_id")).alias("_latest"),
+        F.coalesce(F.sum(F.col("amount_paid").cast("decimal(38,9)")), F.lit(0)).cast("double").alias("paid"))
+    now = clean.agg(month_index(F.max("transaction_date")).alias("_now"))
+    months = F.col("_now") - month_index("_first")
+    return users.crossJoin(F.broadcast(now)).where(F.col("_monthly") & months.between(1, longest) & (F.col("_active") == months + 1)).select(
+        "user_id", month_start("_first").alias("first_month"), months.cast("int").alias("months"), F.col("_latest.plan_id").alias("plan_id"), "paid")
+
+
+UPGRADE_OFFERS_SQL = f"""
+WITH c AS (SELECT *, year(transaction_date) * 12 + month(transaction_date) AS m FROM ({INVOICE_CONFORM_SQL})),
+u AS (SELECT user_id, date_trunc('month', min(transaction_date))::DATE AS first_month, ((SELECT max(m) FROM c) - min(m))::INTEGER AS months,
+             count(DISTINCT m) AS active, count(*) FILTER (WHERE plan_duration IS DISTINCT FROM 'Monthly') AS other,
+             coalesce(sum(amount_paid::DECIMAL(38, 9)), 0)::DOUBLE AS paid FROM c GROUP BY user_id),
+l AS (SELECT user_id, plan_id FROM c QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY transaction_date DESC, plan_id DESC NULLS LAST) = 1)
+SELECT user_id, first_month, months, plan_id, paid FROM u JOIN l USING (user_id) WHERE other = 0 AND months BETWEEN 1 AND 6 AND active = months + 1
+"""

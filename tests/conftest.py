@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 TABLES = [
     "purchases", "ad_rows", "invoices", "ab_visitors", "ab_orders", "subscribers", "claims", "book_messages",
-    "step_logs", "load_hourly", "rental_days", "weather_feed",
+    "step_logs", "load_hourly", "rental_days", "weather_feed", "leads",
 ]
 
 

@@ -1,6 +1,6 @@
 """Pairs of (query, DuckDB SQL) that must agree on the same input tables."""
 
-from ledgerlens.plans import (churn, claims, experiments, load, marketing, orderbook, rentals, steps, subscriptions,
+from ledgerlens.plans import (churn, claims, experiments, intake, load, marketing, orderbook, rentals, steps, subscriptions,
                              weather)
 
 CASES = {
@@ -89,4 +89,10 @@ CASES = {
     "weather_constraint_suite": (weather.weather_constraint_suite, weather.WEATHER_CONSTRAINT_SUITE_SQL),
     "weather_monthly_city": (weather.weather_monthly_city, weather.WEATHER_MONTHLY_CITY_SQL),
     "weather_duplicate_report": (weather.weather_duplicate_report, weather.WEATHER_DUPLICATE_REPORT_SQL),
+    "repurchase_curve": (marketing.repurchase_curve, marketing.REPURCHASE_CURVE_SQL),
+    "acquisition_payback": (marketing.acquisition_payback, marketing.ACQUISITION_PAYBACK_SQL),
+    "upgrade_offers": (subscriptions.upgrade_offers, subscriptions.UPGRADE_OFFERS_SQL),
+    "followup_test_plan": (experiments.followup_test_plan, experiments.FOLLOWUP_TEST_PLAN_SQL),
+    "feed_surge_alerts": (orderbook.feed_surge_alerts, orderbook.FEED_SURGE_ALERTS_SQL),
+    "raw_table_tests": (intake.raw_table_tests, intake.RAW_TABLE_TESTS_SQL),
 }
