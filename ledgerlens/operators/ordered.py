@@ -30,15 +30,15 @@ def _with_key(df: DataFrame, by: Sequence[str]) -> DataFrame:
     return df if by else df.withColumn(_ONE, F.lit(0))
 
 
-def value_ladder(df: DataFrame, by: Sequence[str], value: str, ranges: int = 64) -> DataFrame:
-    """Distinct non-NULL values per group with their counts.
+def value_ladder(df: DataFrame, by: Sequence[str], value: str, ranges: int = 64, weight: str | None = None) -> DataFrame:
+    """Distinct non-NULL values per group with their counts. With ``weight``, a row counts that many times.
 
     Returns ``by + [value, cnt, below, n]``: ``below`` is how many of the
     group's values are strictly smaller, ``n`` the group's non-NULL count.
     """
     keys = _keys(by)
     base = _with_key(df, by).where(F.col(value).isNotNull())
-    counts = base.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("cnt"))
+    counts = base.groupBy(*keys, value).agg((F.sum(weight) if weight else F.count(F.lit(1))).alias("cnt"))
     probs = [i / ranges for i in range(1, ranges)]
     cuts = counts.groupBy(*keys).agg(F.percentile_approx(value, probs, 10000).alias("_cuts"))
     ranged = join_null_safe(counts, cuts, keys, "inner").withColumn(

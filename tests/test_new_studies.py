@@ -6,13 +6,15 @@ from collections import Counter, defaultdict
 from datetime import date, datetime, timedelta
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerlens.functions.distributions import below_value
 from ledgerlens.operators.constraints import Holds, Refers, Unique, accepted, constraint_suite, not_null
 from ledgerlens.operators.robust import robust_decomposition
-from ledgerlens.plans import experiments, marketing, orderbook, rentals
+from ledgerlens.plans import experiments, marketing, measures, orderbook, rentals
 
 from .conftest import assert_same, odd_dir
 
@@ -136,3 +138,52 @@ def test_conforming_reports_what_it_met(spark, small_dir, tmp_path):
     marketing.read_table(spark, small_dir, "ad_rows").limit(0).write.parquet(f"{tmp_path}/none/ad_rows.parquet")
     with pytest.raises(ValueError, match="no ad export lines"):
         marketing.ad_spend_conform(spark, f"{tmp_path}/none")
+
+
+def test_next_month_beats_the_last_one(spark, sf_dir):
+    """Forecasts of the last 30 days, from those before, against repeating the mean of the month before."""
+    r = rentals.rentals(spark, sf_dir.replace("sf0.01", "sf0.1"))
+    known = r.withColumn("_last", F.max("dteday").over(Window.partitionBy("system_id"))).where("dteday <= date_sub(_last, 30)").drop("_last")
+    days, known = r.toPandas(), known.toPandas()
+    out = rentals.next_month_demand(spark.createDataFrame(known)).toPandas()
+    both = out.merge(days, on=["system_id", "dteday"])
+    assert len(both) == len(out) == 30 * days.system_id.nunique() >= 300
+    flat = known.sort_values("dteday").groupby("system_id").tail(30).groupby("system_id").cnt.mean()
+    assert (both.predicted - both.cnt).abs().mean() < 0.9 * (both.system_id.map(flat) - both.cnt).abs().mean()
+
+
+def test_next_month_of_short_histories(spark):
+    """Made-up systems: one with a single day, one without any rental, one whose count is unknown."""
+    days = [("a", date(2024, 2, 28), 24), ("b", date(2024, 1, 1), 0), ("b", date(2024, 1, 2), 0), ("c", date(2024, 1, 1), None)]
+    out = rentals.next_month_demand(spark.createDataFrame(days, "system_id string, dteday date, cnt int")).collect()
+    assert {(r.system_id, r.predicted) for r in out} == {("a", 24.0), ("b", 0.0), ("c", 0.0)} and len(out) == 90
+    assert min(r.dteday for r in out if r.system_id == "a") == date(2024, 2, 29)
+
+
+def test_distances_by_brute_force(spark):
+    """Shares of values up to x against chances, with x on a fine grid and just below each value."""
+    rng = np.random.default_rng(6)
+    drawn = {"counts": rng.binomial(6, 0.4, 300).astype(float), "times": rng.exponential(3, 200), "same": np.full(5, 0.1)}
+    rows = [(m, float(v), int(w)) for m, own in drawn.items() for v, w in zip(*np.unique(own, return_counts=True))]
+    found = measures.fitted_distances(spark, spark.createDataFrame(rows, "m string, v double, w long"), ["m"], "v", "w", 6).collect()
+    assert {(r.m, r.family) for r in found} == {("counts", f) for f in ("normal", "uniform", "exponential", "poisson", "binomial")} | {
+        ("times", f) for f in ("normal", "uniform", "exponential")} | {("same", "exponential")}
+    for r in found:
+        own = drawn[r.m]
+        grid = np.concatenate([own, own - 1e-9, np.linspace(-2, own.max() + 9, 4000)])
+        chance = {"normal": lambda x: 0.5 * math.erfc((r.a - x) / r.b / math.sqrt(2)), "uniform": lambda x: min(1, max(0, (x - r.a) / (r.b - r.a))),
+                  "exponential": lambda x: 1 - math.exp(-max(x, 0) / r.a),
+                  "poisson": lambda x: sum(math.exp(-r.a) * r.a ** k / math.factorial(k) for k in range(math.floor(x) + 1)),
+                  "binomial": lambda x: sum(math.comb(6, k) * r.a ** k * (1 - r.a) ** (6 - k) for k in range(min(6, math.floor(x)) + 1))}[r.family]
+        assert r.n == len(own) and r.distance == pytest.approx(max(abs((own <= x).mean() - chance(x)) for x in grid), abs=1e-6)
+
+
+def test_measures_of_the_tables(spark, small_dir):
+    rows = measures.measure_distributions(spark, small_dir).toPandas()
+    assert list(rows.columns) == ["measure", "family", "n", "a", "b", "distance", "best"]
+    assert (rows[rows.best].measure.value_counts() == 1).all() and rows.measure.nunique() == 5
+    once = pd.read_parquet(f"{small_dir}/book_messages.parquet").drop_duplicates()
+    seconds = once.groupby("feed_id").exch_host_time.agg(lambda t: t.max() // 10 ** 9 - t.min() // 10 ** 9 + 1).sum()
+    poisson = rows[(rows.measure == "message_count") & (rows.family == "poisson")].iloc[0]
+    assert poisson.n == seconds and poisson.a == pytest.approx(len(once) / seconds)
+    assert set(rows[rows.measure == "message_gap"].n) == {len(once) - once.feed_id.nunique()}
