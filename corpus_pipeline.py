@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens.llm import byte_bpe, decontamination, near_duplicates, personal_data, quality_rules
 from ledgerlens.llm.corpus import corpus_table
+from ledgerlens.llm.token_shares import token_shares
 from ledgerlens.session import written
 
 
@@ -56,3 +57,8 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(spark, stage(spark, docs, data_dir), name.replace(" ", "-"))
     return docs
+
+
+def language_token_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens of each language and source that all stages leave, to balance a training mix."""
+    return token_shares(run(spark, data_dir))
