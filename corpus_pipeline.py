@@ -60,5 +60,10 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def language_token_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tokens of each language and source that all stages leave, to balance a training mix."""
-    return token_shares(run(spark, data_dir))
+    """Tokens of each language and source that the stages leave, to balance a training mix. The ids themselves are not
+    stored."""
+    docs = corpus_table(spark, data_dir, "documents")
+    for name, stage in STAGES[:-1]:
+        docs = written(spark, stage(spark, docs, data_dir), name.replace(" ", "-"))
+    counted = encode_texts(spark, docs, data_dir).select("lang", "source", "n_tokens")
+    return token_shares(written(spark, counted, "token-counts"))
