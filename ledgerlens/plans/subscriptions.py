@@ -78,10 +78,14 @@ def invoice_conform(spark: SparkSession, data_dir: str, out_path: str | None = N
 
 
 def monthly_activity(clean: DataFrame) -> DataFrame:
-    """Monthly-plan invoices with the user's cohort month and the invoice's age in months."""
+    """Monthly-plan invoices with the user's cohort month and the invoice's age in months.
+
+    There is a cohort month per user, more than a driver can hold, so that table is never broadcast, however small
+    the planner takes it for.
+    """
     monthly = clean.where(F.col("plan_duration") == "Monthly")
     firsts = monthly.groupBy("user_id").agg(month_start(F.min("transaction_date")).alias("cohort_month"))
-    return monthly.join(firsts, "user_id", "inner").withColumn(
+    return monthly.join(firsts.hint("merge"), "user_id", "inner").withColumn(
         "age", (month_index("transaction_date") - month_index("cohort_month")).cast("int")
     )
 

@@ -228,3 +228,14 @@ def test_leaderboard_takes_stored_forecasts(spark, small_dir):
         assert own.mae[["boosted", "own", "seasonal_ar", "harmonic"]].tolist() == [0, 0, 10, 10] and own["rank"]["boosted"] == 1 and own["rank"]["own"] == 2
         for model in ("last_value", "seasonal_24", "seasonal_168"):
             assert own.mae[model] == pytest.approx(plain.mae[zone, model], abs=0.0051)
+
+
+def test_the_cohort_month_of_every_user_is_never_broadcast(spark, capsys):
+    days = [("a", "2024-01-31"), ("a", "2024-03-01"), ("b", "2024-03-02")]
+    clean = spark.createDataFrame(days, "user_id string, day string").select(
+        "user_id", F.lit("Monthly").alias("plan_duration"), F.to_date("day").alias("transaction_date"))
+    found = subscriptions.monthly_activity(clean)
+    assert sorted((r.user_id, str(r.cohort_month), r.age) for r in found.collect()) == [
+        ("a", "2024-01-01", 0), ("a", "2024-01-01", 2), ("b", "2024-03-01", 0)]
+    found.explain()
+    assert "Broadcast" not in capsys.readouterr().out
