@@ -16,19 +16,22 @@ from ..plans.weather import fact_table, load_batch
 from ..session import fresh_subdir
 from ..sources.tables import SCHEMAS, table_path
 
+# Every micro-batch rewrites the days it touches, so many small ones would write a large table again and again.
+BATCH_BYTES = 256 * 1024 ** 2
 GATE_LOG = ("records long, quarantined long, loaded long, null_required long, out_of_range long, passed boolean, "
             "batch long")
 
 
 def start_weather_stream(spark: SparkSession, source: str, target: str, state_dir: str,
-                         files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                         files_per_batch: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Start ingesting the parquet feed files in ``source``, a folder or a pattern, into the fact table at ``target``.
 
     ``state_dir`` holds the stream checkpoint plus per-batch quarantine and gate
     outputs. With ``available_now`` the query processes what is there and stops.
+    A micro-batch takes ``files_per_batch`` files, or without it as many as fit into ``BATCH_BYTES``.
     """
-    reader = spark.readStream.schema(SCHEMAS["weather_feed"]).option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(source)
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_BYTES)
+    stream = spark.readStream.schema(SCHEMAS["weather_feed"]).option(*limit).parquet(source)
 
     def each_batch(batch: DataFrame, batch_id: int) -> None:
         gate = load_batch(batch.sparkSession, batch, target, f"{state_dir}/quarantine/batch={batch_id}", as_one=True)
