@@ -84,3 +84,12 @@ def reading(city):
 def test_small_files_are_loaded_together(spark, tmp_path):
     made_up_feed(spark, map(reading, range(90))).repartition(3).write.parquet(str(tmp_path / "weather_feed.parquet"))
     assert [(r.records, r.loaded) for r in weather_stream_gate_log(spark, str(tmp_path)).collect()] == [(90, 90)]
+
+
+def test_one_file_is_checked_by_many_tasks(spark, tmp_path):
+    target, quarantine = str(tmp_path / "fact"), tmp_path / "quarantine"
+    for k in range(2):  # the second load meets the rows of the first
+        raw = made_up_feed(spark, [*map(reading, range(k, k + 50)), *["not JSON"] * 50]).coalesce(1)
+        weather.load_batch(spark, raw, target, str(quarantine))
+    assert len(list(quarantine.glob("part-*.parquet"))) > 1
+    assert sorted(r.city_id for r in weather.fact_table(spark, target).collect()) == list(range(51))
