@@ -162,6 +162,29 @@ def test_boosted_forecast_quality_and_artifacts(spark, sf_dir, tmp_path):
     assert (tmp_path / "boosted" / "model").is_dir()
 
 
+def test_boosted_trees_match_those_of_spark(spark, tmp_path):
+    """Without sampling, and with fewer values than bins, both grow the same trees."""
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.regression import GBTRegressor
+    from ledgerlens.operators.boosting import BoostedTrees, fit_boosted_trees
+    rng = np.random.default_rng(5)
+    x = pd.DataFrame({"a": rng.integers(0, 24, 3000), "b": rng.integers(0, 7, 3000) / 2, "c": rng.integers(0, 2, 3000)})
+    x["y"] = 50 * np.sin(x.a / 4) + x.b ** 2 * (1 + x.c) + rng.normal(0, 3, 3000)
+    rows = spark.createDataFrame(x).repartition(5).checkpoint()
+    features = ["a", "b", "c"]
+    model = fit_boosted_trees(rows, features, "y", 12, depth=3, sampled=1.0)
+    model.save(spark, str(tmp_path))
+    again = BoostedTrees.load(spark, str(tmp_path), features)
+    vectors = VectorAssembler(inputCols=features, outputCol="features").transform(rows)
+    other = GBTRegressor(labelCol="y", maxIter=12, stepSize=0.05, maxDepth=3, maxBins=64).fit(vectors)
+    out = other.transform(vectors).select("prediction", model.predict().alias("own"), again.predict().alias("again")).toPandas()
+    np.testing.assert_allclose(out.own, out.prediction, rtol=1e-9, atol=1e-9)
+    np.testing.assert_array_equal(out.again, out.own)
+    np.testing.assert_allclose(model.importances, other.featureImportances.toArray(), atol=1e-9)
+    with pytest.raises(ValueError, match="no rows"):
+        fit_boosted_trees(rows.where("a < 0"), features, "y", 1)
+
+
 def test_decomposition_against_brute_force(spark, small_dir):
     from ledgerlens.plans import load
     out = load.load_decompose(spark, small_dir).toPandas()
