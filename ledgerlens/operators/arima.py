@@ -39,18 +39,24 @@ def _times(x: np.ndarray, poly: np.ndarray) -> np.ndarray:
     return np.convolve(x, poly)[:len(x)]
 
 
-def _over(x: np.ndarray, poly: np.ndarray) -> np.ndarray:
-    return np.fft.irfft(np.fft.rfft(x, FFT_POINTS) / np.fft.rfft(poly, FFT_POINTS), FFT_POINTS)[:len(x)]
+def _spectrum(x: np.ndarray) -> np.ndarray:
+    return np.fft.rfft(x, FFT_POINTS)
+
+
+def _series(spectrum: np.ndarray, n: int) -> np.ndarray:
+    return np.fft.irfft(spectrum, FFT_POINTS)[:n]
 
 
 def _errors(y: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """One-step errors of the differenced series, and their derivatives by each coefficient."""
     ar, sar, ma, sma = _polynomials(theta)
     z = _times(_times(y, np.array([1.0, -1.0])), _seasonal(-1.0))[DIFFERENCED:]
-    w = _over(_over(z, ma), sma)
+    hourly, daily = _spectrum(ma), _spectrum(sma)
+    w = _series(_spectrum(z) / hourly / daily, len(z))
     by_hour, by_day = _times(w, sar), _times(w, ar)
     e = _times(by_hour, ar)
-    e_hour, e_day = _over(e, ma), _over(e, sma)
+    errors = _spectrum(e)
+    e_hour, e_day = _series(errors / hourly, len(e)), _series(errors / daily, len(e))
     lagged = [(by_hour, 1), (by_hour, 2), (by_day, SEASON), (e_hour, 1), (e_hour, 2), (e_day, SEASON)]
     return e, -np.column_stack([np.concatenate([np.zeros(k), x])[:len(x)] for x, k in lagged])
 
@@ -132,6 +138,8 @@ def arima_forecast(series: DataFrame, key: str, h: str, value: str, horizon: int
             key, F.when(F.col("_sums").isNull(), F.col("_state")).otherwise(
                 _step(F.coalesce("_sums", F.array(*[F.lit(0.0)] * (1 + K + K * K))), "_state")).alias("_state")), "arima_fits")
     last = chunks.groupBy(key).agg(F.max_by("_values", "_c").alias("_values"), F.max("_until").alias("_until"))
-    ahead = last.join(fits, key).select(key, "_until", F.posexplode(_continue("_values", "_state", F.lit(horizon))).alias(
+    # A series is a small row but long work, so the number of partitions is fixed.
+    each = last.join(fits, key).repartition(spark.sparkContext.defaultParallelism, key)
+    ahead = each.select(key, "_until", F.posexplode(_continue("_values", "_state", F.lit(horizon))).alias(
         "_i", "predicted"))
     return ahead.select(key, (F.col("_until") + F.col("_i") + 1).alias(h), "predicted")

@@ -2,7 +2,8 @@
 
 The values of a feature fall into at most 64 bins, so a row takes a byte per feature and stays in memory. To split all
 nodes of a level, a tree needs only the count and the sum of the errors by node, feature and bin. Each task adds them up
-over its rows, and only these sums leave it.
+over its rows, and only these sums leave it. Of two children, only the smaller one is added up; the other has the rest of
+their parent's sums.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import functions as F
 BINS = 64
 ALL_LEFT = 255  # as a node's last bin on the left: it isn't split
 BATCHES = 8  # Arrow batches that make a block of rows
+SLICE = 1 << 14  # rows that are added up at once, few enough for the processor's cache
 REFRESH = 5  # trees after which the errors that they leave are stored
 
 
@@ -114,37 +116,51 @@ def fit_boosted_trees(rows: DataFrame, features: list[str], label: str, trees: i
     value, importances = np.zeros((trees, inner + 1)), np.zeros(len(features))
 
     def without(start: int, end: int):
-        """Takes the predictions of some trees off a block's errors."""
+        """Takes the predictions of some trees off the errors of rows."""
         own = list(zip(feature[start:end], limit[start:end], value[start:end]))
-        return lambda b: (b[0], b[1], b[2] - sum(v[_places(b[1], f, t, depth)] for f, t, v in own))
+        return lambda bins, error: error - sum(v[_places(bins, f, t, depth)] for f, t, v in own)
 
-    def sums(errors, start: int, tree: int, level: int) -> np.ndarray:
-        """Count and sum of the errors by feature, node of the level, and bin."""
+    def stored(start: int, end: int):
+        """The same for whole blocks, slice by slice."""
+        rest = without(start, end)
+        return lambda b: (b[0], b[1], np.concatenate([rest(b[1][:, i:i + SLICE], b[2][i:i + SLICE]) for i in range(0, len(b[2]), SLICE)]))
+
+    def sums(errors, start: int, tree: int, level: int, added: np.ndarray) -> np.ndarray:
+        """Count and sum of the errors by feature, node of the level, and bin; zero for nodes that aren't ``added``."""
         rest, f, t, size = without(start, tree), feature[tree].copy(), limit[tree].copy(), BINS * 2 ** level
 
         def add(blocks):
-            total = np.zeros((2, len(features), size + BINS))
-            for number, bins, error in map(rest, blocks):
-                left_out = np.random.default_rng([seed, tree, number]).random(len(error), np.float32) >= sampled
-                slot = _places(bins, f, t, level) * np.int64(BINS)
-                slot[left_out] = size
-                for i, column in enumerate(bins):
-                    at = slot + column
-                    total[0, i] += np.bincount(at, minlength=size + BINS)
-                    total[1, i] += np.bincount(at, error, size + BINS)
-            yield total[:, :, :size]
+            total = np.zeros((2, len(features), size))
+            for number, bins, error in blocks:
+                drawn = np.random.default_rng([seed, tree, number]).random(len(error), np.float32) < sampled
+                for start in range(0, len(error), SLICE):
+                    some = slice(start, start + SLICE)
+                    place = _places(bins[:, some], f, t, level)
+                    own = np.flatnonzero(drawn[some] & added[place])
+                    slot, left = place[own] * np.int64(BINS), rest(bins[:, some], error[some])[own]
+                    for i, column in enumerate(bins[:, some]):
+                        at = slot + column[own]
+                        total[0, i] += np.bincount(at, minlength=size)
+                        total[1, i] += np.bincount(at, left, size)
+            yield total
 
         return errors.mapPartitions(add).reduce(np.add).reshape(2, len(features), -1, BINS)
 
     errors, start = packed, 0
     for tree in range(trees):
         if tree and tree % REFRESH == 0:  # from the labels, so that a lost block never needs a long chain of others
-            old, errors, start = errors, packed.map(without(0, tree)).persist(StorageLevel.MEMORY_AND_DISK), tree
+            old, errors, start = errors, packed.map(stored(0, tree)).persist(StorageLevel.MEMORY_AND_DISK), tree
             if old is not packed:
                 old.unpersist()
-        mean = np.zeros(2 * inner + 1)
+        mean, rows_in, above = np.zeros(2 * inner + 1), np.zeros(2 * inner + 1), None
         for level in range(depth):
-            n, s = sums(errors, start, tree, level).cumsum(axis=-1)
+            pairs = rows_in[2 ** level - 1:2 ** (level + 1) - 1].reshape(-1, 2) if level else None
+            added = np.ones(1, bool) if above is None else np.stack([pairs[:, 0] < pairs[:, 1], pairs[:, 0] >= pairs[:, 1]], 1).ravel()
+            total = sums(errors, start, tree, level, added)
+            if above is not None:
+                total = np.where(added[:, None], total, above.repeat(2, axis=2) - total[:, :, np.arange(2 ** level) ^ 1])
+            above = total
+            n, s = total.cumsum(axis=-1)
             s *= 2 if tree else 1
             n_right, s_right = n[..., -1:] - n, s[..., -1:] - s
             if not level:
@@ -158,8 +174,10 @@ def fit_boosted_trees(rows: DataFrame, features: list[str], label: str, trees: i
                 i, last = np.unravel_index(gain[:, k].argmax(), (len(features), BINS))
                 best = i, k, last
                 mean[2 * node + 1:2 * node + 3] = mean[node]
+                rows_in[2 * node + 1] = n[0, k, -1]
                 if gain[best] > 0:
                     feature[tree, node], limit[tree, node] = i, last
+                    rows_in[2 * node + 1:2 * node + 3] = n[best], n_right[best]
                     mean[2 * node + 1:2 * node + 3] = s[best] / n[best], s_right[best] / n_right[best]
                     importances[i] += gain[best]
         value[tree] = mean[inner:] * (step if tree else 1)

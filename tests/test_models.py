@@ -207,3 +207,26 @@ def test_decomposition_against_brute_force(spark, small_dir):
             got = out[(out.zone == zone) & (out.period == p)].set_index("ts").sort_index()
             np.testing.assert_allclose(got.trend.to_numpy(), trend.to_numpy(), rtol=1e-9, atol=1e-6)
             np.testing.assert_allclose(got.seasonal.to_numpy(), seasonal.to_numpy(), rtol=1e-9, atol=1e-6)
+
+
+def test_hours_are_made_on_all_cores(spark):
+    """The chunks of a grid are few small rows, which must not gather in one partition: each makes thousands of hours."""
+    from ledgerlens.operators.series import hourly_grid
+    grid = hourly_grid(spark.createDataFrame([(f"z{i}", 5, 20_000 + i) for i in range(9)], "zone string, lo long, hi long"), "zone")
+    parts = grid.groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) > 1 and sum(r["count"] for r in parts) == sum(19_996 + i for i in range(9))
+
+
+def test_past_hours_against_brute_force(spark):
+    from ledgerlens.operators.series import CHUNK_HOURS, with_past
+    rng = np.random.default_rng(3)
+    start = CHUNK_HOURS - 40  # the first series crosses a chunk's edge, the second is shorter than both spans
+    x = pd.concat([pd.DataFrame({"k": k, "h": np.arange(start, start + n), "v": rng.normal(size=n)}) for k, n in (("a", 200), ("b", 2))])
+    x.loc[(x.k == "a") & (x.h == start + 60), "v"] = None
+    rows = spark.createDataFrame([(k, int(h), None if np.isnan(v) else float(v)) for k, h, v in x.itertuples(index=False)], "k string, h long, v double")
+    got = with_past(rows, "k", "h", "v", (3, 24)).toPandas().sort_values(["k", "h"]).reset_index(drop=True)
+    assert len(got) == len(x)
+    for n in (3, 24):
+        by = x.groupby("k").v
+        np.testing.assert_array_equal(got[f"lag_{n}"], by.shift(n))
+        np.testing.assert_allclose(got[f"mean_prev_{n}"], by.transform(lambda s: s.shift(1).rolling(n).mean()), rtol=1e-9)
