@@ -2,9 +2,11 @@
 
 import os
 import random
+import re
 
 import numpy as np
 import pytest
+import regex
 from pyspark.sql import functions as F
 
 from ledgerlens.llm import byte_bpe, language, quality_classifier, token_counts
@@ -54,6 +56,28 @@ def test_ids_as_the_library_gives_them(spark, texts):
         assert bytes(r.back).decode() == r.text
 
 
+def test_both_patterns_split_alike(texts):
+    split = regex.compile(byte_bpe.PRE_TOKENS).findall
+    assert all(re.findall(byte_bpe.COMMON_PRE_TOKENS, t) == split(t) for t in texts)
+    assert re.findall(byte_bpe.COMMON_PRE_TOKENS, every := "".join(map(chr, range(0xD800)))) == split(every)
+
+
+@needs_tokenizers
+def test_frequent_pre_tokens_are_merged_once(spark, monkeypatch):
+    """Texts of rare words fill the memory of an encoder again and again; what all texts share stays in it."""
+    monkeypatch.setattr(byte_bpe, "CACHE", 40)
+    vocabulary = byte_bpe.Vocabulary(byte_bpe.read_ranks(spark, byte_bpe.vocabulary_path()))
+    encoder, merged = byte_bpe.Encoder(vocabulary), []
+    merge = vocabulary.encode_pieces
+    monkeypatch.setattr(vocabulary, "encode_pieces", lambda pieces: merged.extend(pieces) or merge(pieces))
+    for i in range(30):
+        text = "𝒳qqzx zzqx qqzx" + "".join(f" rare{chr(97 + i % 26)}{chr(97 + j)}{i}" for j in range(12))
+        ids, counts = encoder.encode([text, None, "qqzx"])
+        assert b"".join(map(vocabulary.token, ids.tolist())).decode() == text + "qqzx" and counts[1] == 0
+        assert len(encoder.index) <= 40 + 30
+    assert merged.count(b" zzqx") == merged.count(b" qqzx") == 1
+
+
 @needs_tokenizers
 def test_counts_as_the_library_gives_them(spark, texts):
     from tokenizers import Tokenizer
